@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedmart.functions import day_key, parse_instant
 from feedmart.jobs.star import star_tables
 from feedmart.plans import reports
+from feedmart.sources import FeedTables
 
 
 def reddit_engagement_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -31,3 +33,23 @@ def top_subreddits(spark: SparkSession, root: str) -> DataFrame:
 def crypto_market_trends(spark: SparkSession, root: str) -> DataFrame:
     s = star_tables(spark, root)
     return reports.crypto_market_trends(s["crypto_price_fact"], s["crypto_dim"])
+
+
+def weekend_engagement(spark: SparkSession, root: str) -> DataFrame:
+    s = star_tables(spark, root)
+    return reports.weekend_engagement(s["engagement_fact"], s["content_dim"], s["date_dim"])
+
+
+def subreddit_monthly_growth(spark: SparkSession, root: str) -> DataFrame:
+    return reports.subreddit_monthly_growth(reddit_engagement_summary(spark, root))
+
+
+def cross_feed_daily_digest(spark: SparkSession, root: str) -> DataFrame:
+    s = star_tables(spark, root)
+    coins = FeedTables(spark, root).raw_coins()
+    coin_days = coins.select(
+        day_key(parse_instant("last_updated")).alias("date_key"), "coin_id"
+    )
+    return reports.cross_feed_daily_digest(
+        s["date_dim"], s["engagement_fact"], s["news_fact"], coin_days
+    )

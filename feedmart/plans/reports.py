@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.plans.star import STAR_TABLES_SQL, calendar_days
+from feedmart.plans.star import DAY_KEY_SQL, INSTANT_SQL, STAR_TABLES_SQL, calendar_days
 
 # The calendar is always broadcast; this is its largest accepted size (about 27 years).
 MAX_BROADCAST_CALENDAR_DAYS = 10_000
@@ -60,19 +60,22 @@ def _weighted(col: str) -> F.Column:
     return F.sum(F.col(col) * F.col("versions"))
 
 
-def reddit_engagement_summary(
-    engagement_fact: DataFrame, content_dim: DataFrame, date_dim: DataFrame
+def engagement_by_calendar(
+    engagement_fact: DataFrame,
+    content_dim: DataFrame,
+    date_dim: DataFrame,
+    calendar: tuple[str, ...],
 ) -> DataFrame:
-    """Per community, year and month of creation: observations, mean engagement, total upvotes
-    and mean comments. Every content_dim version of a post counts its observations again."""
+    """Per community and the given calendar columns: observations, mean engagement, total
+    upvotes and mean comments. Every content_dim version of a post counts its observations."""
     n = _partitions(engagement_fact)
     facts = engagement_by_post_day(engagement_fact, n)
     versions = _versions(content_dim, "content_key", "subreddit", n)
-    days = broadcast_calendar(date_dim).select("date_key", "year", "month")
+    days = broadcast_calendar(date_dim).select("date_key", *calendar)
     return (
         facts.join(versions, "content_key")
         .join(days, "date_key")
-        .groupBy("subreddit", "year", "month")
+        .groupBy("subreddit", *calendar)
         .agg(
             _weighted("rows").alias("post_count"),
             F.try_divide(_weighted("engagement_sum"), _weighted("engagement_n")).alias(
@@ -86,6 +89,81 @@ def reddit_engagement_summary(
     )
 
 
+def reddit_engagement_summary(
+    engagement_fact: DataFrame, content_dim: DataFrame, date_dim: DataFrame
+) -> DataFrame:
+    """Per community, year and month of creation: observations, mean engagement score, total
+    upvotes and mean comments."""
+    return engagement_by_calendar(engagement_fact, content_dim, date_dim, ("year", "month"))
+
+
+def weekend_engagement(
+    engagement_fact: DataFrame, content_dim: DataFrame, date_dim: DataFrame
+) -> DataFrame:
+    """Observations and mean engagement per community, weekend days against weekdays."""
+    return engagement_by_calendar(
+        engagement_fact, content_dim, date_dim, ("is_weekend",)
+    ).select("subreddit", "is_weekend", "post_count", "avg_engagement")
+
+
+def subreddit_monthly_growth(summary: DataFrame) -> DataFrame:
+    """Month-over-month change of each community's observations, from the engagement summary.
+
+    The previous month is found by a self-join on a month index, not a window, so a gap month
+    yields NULL rather than the last month that had rows."""
+    idx = F.col("year") * 12 + F.col("month") - 1
+    cur = summary.select("subreddit", "year", "month", "post_count", idx.alias("m"))
+    prev = summary.select(
+        F.col("subreddit").alias("p_subreddit"),
+        (idx + 1).alias("p_m"),
+        F.col("post_count").alias("prev_post_count"),
+    )
+    joined = cur.join(
+        prev,
+        cur["subreddit"].eqNullSafe(prev["p_subreddit"]) & (cur["m"] == prev["p_m"]),
+        "left",
+    )
+    growth = F.lit(100.0) * (F.col("post_count") - F.col("prev_post_count")) / F.col(
+        "prev_post_count"
+    )
+    return joined.select(
+        "subreddit", "year", "month", "post_count", "prev_post_count", growth.alias("growth_pct")
+    )
+
+
+def cross_feed_daily_digest(
+    date_dim: DataFrame,
+    engagement_fact: DataFrame,
+    news_fact: DataFrame,
+    coin_days: DataFrame,
+) -> DataFrame:
+    """One row per calendar day: post observations and mean engagement, article observations
+    and mean sentiment, and distinct coins quoted. ``coin_days`` holds (date_key, coin_id).
+    Each feed is aggregated per day before the join, so nothing multiplies."""
+    posts = engagement_fact.groupBy("date_key").agg(
+        F.count(F.lit(1)).alias("post_rows"), F.avg("engagement_score").alias("avg_engagement")
+    )
+    news = news_fact.groupBy("date_key").agg(
+        F.count(F.lit(1)).alias("article_rows"),
+        F.avg("sentiment_score").cast("double").alias("avg_sentiment"),
+    )
+    coins = coin_days.groupBy("date_key").agg(F.count_distinct("coin_id").alias("coins"))
+    return (
+        date_dim.select("date_key", "full_date")
+        .join(posts, "date_key", "left")
+        .join(news, "date_key", "left")
+        .join(coins, "date_key", "left")
+        .select(
+            "full_date",
+            F.coalesce("post_rows", F.lit(0)).cast("bigint").alias("post_rows"),
+            "avg_engagement",
+            F.coalesce("article_rows", F.lit(0)).cast("bigint").alias("article_rows"),
+            "avg_sentiment",
+            F.coalesce("coins", F.lit(0)).cast("bigint").alias("coins"),
+        )
+    )
+
+
 def top_subreddits(
     engagement_fact: DataFrame, content_dim: DataFrame, k: int = TOP_SUBREDDITS
 ) -> DataFrame:
@@ -235,3 +313,43 @@ ORDER BY cf.market_cap DESC NULLS LAST, cd.name NULLS LAST, cf.current_price NUL
          cf.price_change_percentage_24h NULLS LAST
 LIMIT 20
 """
+
+WEEKEND_ENGAGEMENT_SQL = STAR_TABLES_SQL + """
+SELECT cd.subreddit, dd.is_weekend, count(*)::BIGINT AS post_count,
+       avg(ef.engagement_score) AS avg_engagement
+FROM engagement_fact ef
+JOIN content_dim cd ON ef.content_key = cd.content_key
+JOIN date_dim dd ON ef.date_key = dd.date_key
+GROUP BY cd.subreddit, dd.is_weekend
+"""
+
+SUBREDDIT_MONTHLY_GROWTH_SQL = STAR_TABLES_SQL + """,
+summary AS (
+  SELECT cd.subreddit, dd.year, dd.month, count(*)::BIGINT AS post_count
+  FROM engagement_fact ef
+  JOIN content_dim cd ON ef.content_key = cd.content_key
+  JOIN date_dim dd ON ef.date_key = dd.date_key
+  GROUP BY cd.subreddit, dd.year, dd.month)
+SELECT c.subreddit, c.year, c.month, c.post_count, p.post_count AS prev_post_count,
+       100.0 * (c.post_count - p.post_count) / p.post_count AS growth_pct
+FROM summary c
+LEFT JOIN summary p ON c.subreddit IS NOT DISTINCT FROM p.subreddit
+  AND c.year * 12 + c.month - 1 = p.year * 12 + p.month
+"""
+
+CROSS_FEED_DAILY_DIGEST_SQL = STAR_TABLES_SQL + f""",
+coin_days AS (
+  SELECT DISTINCT {DAY_KEY_SQL(INSTANT_SQL('last_updated'))} AS date_key, coin_id
+  FROM raw_coins)
+SELECT dd.full_date,
+       coalesce(p.post_rows, 0)::BIGINT AS post_rows, p.avg_engagement,
+       coalesce(n.article_rows, 0)::BIGINT AS article_rows, n.avg_sentiment,
+       coalesce(c.coins, 0)::BIGINT AS coins
+FROM date_dim dd
+LEFT JOIN (SELECT date_key, count(*) AS post_rows, avg(engagement_score) AS avg_engagement
+           FROM engagement_fact GROUP BY date_key) p ON dd.date_key = p.date_key
+LEFT JOIN (SELECT date_key, count(*) AS article_rows, avg(sentiment_score)::DOUBLE AS avg_sentiment
+           FROM news_fact GROUP BY date_key) n ON dd.date_key = n.date_key
+LEFT JOIN (SELECT date_key, count(*) AS coins FROM coin_days GROUP BY date_key) c
+  ON dd.date_key = c.date_key
+"""
