@@ -353,3 +353,14 @@ LEFT JOIN (SELECT date_key, count(*) AS article_rows, avg(sentiment_score)::DOUB
 LEFT JOIN (SELECT date_key, count(*) AS coins FROM coin_days GROUP BY date_key) c
   ON dd.date_key = c.date_key
 """
+
+PUBLISH_REPORTS_SQL = STAR_TABLES_SQL + " UNION ALL ".join(
+    f"SELECT '{name}' AS report, count(*)::BIGINT AS row_count FROM ({sql.replace(STAR_TABLES_SQL, '')})"
+    for name, sql in (
+        ("reddit_engagement_summary", REDDIT_ENGAGEMENT_SUMMARY_SQL),
+        ("crypto_daily_performance", CRYPTO_DAILY_PERFORMANCE_SQL),
+        ("news_sentiment_by_category", NEWS_SENTIMENT_BY_CATEGORY_SQL),
+        ("top_subreddits", TOP_SUBREDDITS_SQL),
+        ("crypto_market_trends", CRYPTO_MARKET_TRENDS_SQL),
+    )
+)

@@ -9,9 +9,11 @@ fact needs no join or shuffle. Dimensions keep every distinct version of an enti
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedmart.functions import (
     day_key,
@@ -98,8 +100,9 @@ def content_dim(raw_posts: DataFrame) -> DataFrame:
     return content_rows(raw_posts).distinct()
 
 
-def engagement_fact(raw_posts: DataFrame) -> DataFrame:
-    """One row per post observation, dated by the post's UTC creation day."""
+def engagement_fact(raw_posts: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """One row per post observation, dated by the post's UTC creation day. ``carry`` names raw
+    columns to keep (such as ``batch_id``)."""
     return raw_posts.select(
         content_key().alias("content_key"),
         day_key(epoch_seconds("created_utc")).alias("date_key"),
@@ -107,6 +110,7 @@ def engagement_fact(raw_posts: DataFrame) -> DataFrame:
         F.col("num_comments").alias("comments_count"),
         engagement_score("score", "num_comments").alias("engagement_score"),
         "upvote_ratio",
+        *carry,
     )
 
 
@@ -128,13 +132,14 @@ def news_dim(raw_articles: DataFrame) -> DataFrame:
     return article_rows(raw_articles).distinct()
 
 
-def news_fact(raw_articles: DataFrame) -> DataFrame:
+def news_fact(raw_articles: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per article observation, dated by its UTC publication day."""
     return raw_articles.select(
         article_key().alias("article_key"),
         day_key(parse_instant("published_at")).alias("date_key"),
         F.length("description").alias("description_length"),
         keyword_sentiment("description").alias("sentiment_score"),
+        *carry,
     )
 
 
@@ -149,16 +154,34 @@ def crypto_dim(raw_coins: DataFrame) -> DataFrame:
     return coin_rows(raw_coins).distinct()
 
 
-def crypto_price_fact(raw_coins: DataFrame) -> DataFrame:
-    """One row per coin quote, dated by the UTC day of its last update."""
+def _is_struct(df: DataFrame, name: str) -> bool:
+    return isinstance(df.schema[name].dataType, T.StructType)
+
+
+def crypto_price_fact(raw_coins: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """One row per coin quote, dated by the UTC day of its last update.
+
+    Numbers may arrive as ``struct<double, long>`` (one branch per JSON type) or as one wide
+    decimal, as the extractor lands them; both round the same way."""
+    price = (
+        money("current_price", 19)
+        if _is_struct(raw_coins, "current_price")
+        else plain_money("current_price", 19)
+    )
+    volume = (
+        whole_number("total_volume")
+        if _is_struct(raw_coins, "total_volume")
+        else F.col("total_volume").try_cast("bigint")
+    )
     return raw_coins.select(
         crypto_key().alias("crypto_key"),
         day_key(parse_instant("last_updated")).alias("date_key"),
-        money("current_price", 19).alias("current_price"),
-        F.col("market_cap").cast("bigint").alias("market_cap"),
-        whole_number("total_volume").alias("total_volume"),
+        price.alias("current_price"),
+        F.col("market_cap").try_cast("bigint").alias("market_cap"),
+        volume.alias("total_volume"),
         plain_money("price_change_24h", 19).alias("price_change_24h"),
         plain_money("price_change_percentage_24h", 11).alias("price_change_percentage_24h"),
+        *carry,
     )
 
 

@@ -18,11 +18,19 @@ from pyspark.sql import types as T
 CORRUPT = "_corrupt_record"
 
 
+def _by_snapshot(df: DataFrame) -> DataFrame:
+    """Cluster rows by run so each run folder is written by one task; the explicit task count
+    keeps adaptive execution from merging every writer into one."""
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(tasks, "batch_id")
+
+
 def land_snapshots(records: DataFrame, root: str, feed: str) -> str:
     """Write ``records`` under ``root/feed/batch_id=<id>/``, replacing only those runs."""
     path = f"{root.rstrip('/')}/{feed}"
     (
-        records.write.mode("overwrite")
+        _by_snapshot(records)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("ignoreNullFields", "false")
         .partitionBy("batch_id")
@@ -40,7 +48,8 @@ def quarantine(rejected: DataFrame, root: str) -> str:
     """Write rejected responses with their reasons under ``root/quarantine``, by run."""
     path = f"{root.rstrip('/')}/quarantine"
     (
-        rejected.write.mode("overwrite")
+        _by_snapshot(rejected)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
         .parquet(path)
