@@ -6,13 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedmart.functions import day_key, parse_instant
 from feedmart.jobs.star import star_tables
-from feedmart.plans import reports
+from feedmart.plans import reports, star
 from feedmart.sources import FeedTables
 
 
-def reddit_engagement_summary(spark: SparkSession, root: str) -> DataFrame:
+def _posts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Engagement fact, post dimension rows (not yet deduplicated) and calendar."""
     s = star_tables(spark, root)
-    return reports.reddit_engagement_summary(s["engagement_fact"], s["content_dim"], s["date_dim"])
+    posts = FeedTables(spark, root).raw_posts()
+    return s["engagement_fact"], star.content_rows(posts), s["date_dim"]
+
+
+def reddit_engagement_summary(spark: SparkSession, root: str) -> DataFrame:
+    return reports.reddit_engagement_summary(*_posts(spark, root))
 
 
 def crypto_daily_performance(spark: SparkSession, root: str) -> DataFrame:
@@ -22,12 +28,13 @@ def crypto_daily_performance(spark: SparkSession, root: str) -> DataFrame:
 
 def news_sentiment_by_category(spark: SparkSession, root: str) -> DataFrame:
     s = star_tables(spark, root)
-    return reports.news_sentiment_by_category(s["news_fact"], s["news_dim"], s["date_dim"])
+    rows = star.article_rows(FeedTables(spark, root).raw_articles())
+    return reports.news_sentiment_by_category(s["news_fact"], rows, s["date_dim"])
 
 
 def top_subreddits(spark: SparkSession, root: str) -> DataFrame:
-    s = star_tables(spark, root)
-    return reports.top_subreddits(s["engagement_fact"], s["content_dim"])
+    fact, rows, _ = _posts(spark, root)
+    return reports.top_subreddits(fact, rows)
 
 
 def crypto_market_trends(spark: SparkSession, root: str) -> DataFrame:
@@ -36,8 +43,7 @@ def crypto_market_trends(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weekend_engagement(spark: SparkSession, root: str) -> DataFrame:
-    s = star_tables(spark, root)
-    return reports.weekend_engagement(s["engagement_fact"], s["content_dim"], s["date_dim"])
+    return reports.weekend_engagement(*_posts(spark, root))
 
 
 def subreddit_monthly_growth(spark: SparkSession, root: str) -> DataFrame:

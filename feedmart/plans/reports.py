@@ -29,11 +29,17 @@ def broadcast_calendar(date_dim: DataFrame, days: int | None = None) -> DataFram
     return F.broadcast(date_dim)
 
 
-def _versions(dim: DataFrame, key: str, attribute: str, partitions: int | None) -> DataFrame:
-    """Dimension rows per (key, attribute): the multiplicity a join on ``key`` gives."""
+def _versions(dim: DataFrame, key: str, attribute: str, partitions: int) -> DataFrame:
+    """Distinct dimension rows per (key, attribute): the multiplicity a join on ``key`` gives.
+
+    ``dim`` may hold repeated rows (such as the dimension's rows before deduplication): rows are
+    hashed by key once, and both the deduplication and the count run within those partitions."""
     return (
-        dim.repartition(partitions, key) if partitions else dim.repartition(key)
-    ).groupBy(key, attribute).agg(F.count(F.lit(1)).alias("versions"))
+        dim.repartition(partitions, key)
+        .distinct()
+        .groupBy(key, attribute)
+        .agg(F.count(F.lit(1)).alias("versions"))
+    )
 
 
 def _partitions(df: DataFrame) -> int:
