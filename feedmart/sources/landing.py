@@ -85,3 +85,12 @@ def scan_snapshot_files(
     )
     rows = raw.where(~placeholder).select(*fields, "source_file")
     return rows, damaged
+
+
+def evolve_schema(snapshots: list[DataFrame]) -> DataFrame:
+    """Union snapshots whose records gained or lost fields over time: columns are matched by
+    name, and a field absent from a snapshot is NULL in its rows."""
+    merged = snapshots[0]
+    for df in snapshots[1:]:
+        merged = merged.unionByName(df, allowMissingColumns=True)
+    return merged
