@@ -11,6 +11,7 @@ from feedmart.jobs.ingest import EXTRACTORS, FEEDS, extract_feed
 from feedmart.jobs.star import count_tables, write_star
 from feedmart.operators.latest import newest_per_key
 from feedmart.plans import latest, reports, star
+from feedmart.plans.star import INSTANT_SQL
 from feedmart.plans.warehouse import FACTS, Warehouse
 from feedmart.session import run_dir, use_utc
 from feedmart.sources import FeedTables, landing, responses
@@ -224,3 +225,22 @@ def daily_run(spark: SparkSession, root: str, out: str | None = None) -> DataFra
     wh.register_views()
     version = current_version(spark, f"{out}/star", star.STAR_TABLES)
     return count_tables(spark, version, star.STAR_TABLES)
+
+
+# Reference SQL (DuckDB): star row counts built from the extracted records.
+DAILY_RUN_SQL = f"""
+WITH p AS ({responses.EXTRACT_REDDIT_POSTS_SQL}),
+a AS ({responses.EXTRACT_NEWS_ARTICLES_SQL}),
+c AS ({responses.EXTRACT_COIN_PRICES_SQL})
+SELECT 'date_dim' AS table_name, 1096::BIGINT AS row_count
+UNION ALL SELECT 'content_dim', count(*)::BIGINT FROM (
+  SELECT DISTINCT post_id, title, subreddit, author, floor(created_utc) FROM p)
+UNION ALL SELECT 'engagement_fact', count(*)::BIGINT FROM p
+UNION ALL SELECT 'news_dim', count(*)::BIGINT FROM (
+  SELECT DISTINCT title, description, source_name, author, category, country,
+         {INSTANT_SQL('published_at')} FROM a)
+UNION ALL SELECT 'news_fact', count(*)::BIGINT FROM a
+UNION ALL SELECT 'crypto_dim', count(*)::BIGINT FROM (
+  SELECT DISTINCT coin_id, symbol, name, market_cap_rank FROM c)
+UNION ALL SELECT 'crypto_price_fact', count(*)::BIGINT FROM c
+"""

@@ -92,3 +92,9 @@ def test_daily_run_counts_follow_extraction(spark, odd, tmp_path):
     again = dict(rows_of(wh_jobs.daily_run(spark, odd, out)))
     assert again == got
     assert spark.table("fact.engagement_fact").count() == posts
+
+
+def test_daily_run_matches_reference_sql(spark, sf001, tmp_path):
+    assert_matches_sql(
+        wh_jobs.daily_run(spark, sf001, str(tmp_path / "daily")), wh_jobs.DAILY_RUN_SQL, sf001
+    )
