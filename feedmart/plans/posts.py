@@ -1,8 +1,8 @@
 """Analytics over forum posts: per-post, per-author and per-community views.
 
 Most views count each post once, at its newest observation (:func:`latest_posts`). Per-community
-statistics are aggregated first and joined back, so no task holds a whole community's posts,
-except the exact percentiles, whose ranking window runs over distinct values per community.
+statistics are aggregated first and joined back, and exact percentiles rank values through a
+range-partitioned sort, so no task holds a whole community's posts.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmart.functions import batch_time, engagement_score, epoch_seconds, title_words
+from feedmart.operators.ranks import nearest_rank_percentiles
 from feedmart.plans.latest import LATEST_POSTS_SQL, latest_posts
 from feedmart.plans.star import EPOCH_SQL
 
@@ -108,28 +109,15 @@ def anomalous_posts(raw_posts: DataFrame, z: float = ANOMALY_Z) -> DataFrame:
 
 
 def engagement_percentiles(raw_posts: DataFrame) -> DataFrame:
-    """Exact nearest-rank median, 90th and 99th percentile of engagement per community.
-
-    Values are first counted per (community, value); the running count then walks distinct values
-    only. The percentile is the smallest value whose running count reaches p% of the community's
-    values, compared in integers so no rounding enters."""
-    counts = post_engagement(raw_posts).groupBy("subreddit", "engagement_score").agg(
-        F.count(F.lit(1)).alias("c")
-    )
-    running = Window.partitionBy("subreddit").orderBy("engagement_score").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    """Exact nearest-rank median, 90th and 99th percentile of engagement per community (each post
+    once, at its newest observation). Ranks come from a range-partitioned sort, so a large
+    community is ranked by many tasks (see :mod:`feedmart.operators.ranks`)."""
+    picked = nearest_rank_percentiles(
+        post_engagement(raw_posts), "subreddit", "engagement_score", PERCENTILES
     )
-    whole = Window.partitionBy("subreddit")
-    ranked = counts.withColumn("cum", F.sum("c").over(running)).withColumn(
-        "n", F.sum("c").over(whole)
+    return picked.select(
+        "subreddit", F.col("n").alias("posts"), *[f"p{p}" for p in PERCENTILES]
     )
-    picks = [
-        F.min(
-            F.when(F.col("cum") * 100 >= F.col("n") * p, F.col("engagement_score"))
-        ).alias(f"p{p}")
-        for p in PERCENTILES
-    ]
-    return ranked.groupBy("subreddit").agg(F.max("n").alias("posts"), *picks)
 
 
 def approx_score_quantiles(

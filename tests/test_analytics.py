@@ -98,3 +98,21 @@ def test_approx_top_title_words_bounds(spark, request, which):
     for w, c in got.items():
         assert freq[w] >= 0.008 * n
         assert abs(c - freq[w]) <= 0.001 * n
+
+
+def test_nearest_rank_percentiles_brute_force(spark):
+    import math
+
+    from feedmart.operators.ranks import nearest_rank_percentiles
+
+    # Made-up values: one group holding most rows, ties, a single-value group and NULLs.
+    data = [("big", float(i % 37)) for i in range(5000)] + [("one", 3.5)]
+    data += [("small", v) for v in (2.0, 1.0, 1.0, 9.0)] + [("small", None)]
+    df = spark.createDataFrame(data, "g string, v double").repartition(3)
+    got = {r.g: (r.n, r.p50, r.p90, r.p99) for r in nearest_rank_percentiles(df, "g", "v", (50, 90, 99)).collect()}
+    want = {}
+    for g in {g for g, _ in data}:
+        vals = sorted(v for x, v in data if x == g and v is not None)
+        n = len(vals)
+        want[g] = (n, *[vals[math.ceil(p * n / 100) - 1] for p in (50, 90, 99)])
+    assert got == want
