@@ -186,16 +186,40 @@ def crypto_price_fact(raw_coins: DataFrame, carry: Sequence[str] = ()) -> DataFr
 
 
 def build_star(
-    spark: SparkSession, raw_posts: DataFrame, raw_articles: DataFrame, raw_coins: DataFrame
+    spark: SparkSession,
+    raw_posts: DataFrame,
+    raw_articles: DataFrame,
+    raw_coins: DataFrame,
+    dedupe: str = "distinct",
 ) -> dict[str, DataFrame]:
-    """All seven star tables from the three raw tables, keyed by table name."""
+    """All seven star tables from the three raw tables, keyed by table name.
+
+    ``dedupe="distinct"`` keeps every distinct version of an entity in its dimension (so joins on
+    the key count each version); ``dedupe="latest"`` keeps one row per key, from the newest
+    observation, which keeps joins one-to-one over long histories."""
+    if dedupe == "distinct":
+        dims = {
+            "content_dim": content_dim(raw_posts),
+            "news_dim": news_dim(raw_articles),
+            "crypto_dim": crypto_dim(raw_coins),
+        }
+    elif dedupe == "latest":
+        from feedmart.plans import latest
+
+        dims = {
+            "content_dim": latest.content_dim_latest(raw_posts),
+            "news_dim": latest.news_dim_latest(raw_articles),
+            "crypto_dim": latest.crypto_dim_latest(raw_coins),
+        }
+    else:
+        raise ValueError(f"dedupe must be 'distinct' or 'latest', not {dedupe!r}")
     return {
         "date_dim": date_dim(spark),
-        "content_dim": content_dim(raw_posts),
+        "content_dim": dims["content_dim"],
         "engagement_fact": engagement_fact(raw_posts),
-        "news_dim": news_dim(raw_articles),
+        "news_dim": dims["news_dim"],
         "news_fact": news_fact(raw_articles),
-        "crypto_dim": crypto_dim(raw_coins),
+        "crypto_dim": dims["crypto_dim"],
         "crypto_price_fact": crypto_price_fact(raw_coins),
     }
 

@@ -59,3 +59,22 @@ def test_build_star_writes_and_counts(spark, sf0001, tmp_path):
     assert got["date_dim"] == 1096
     again = {r.table_name: r.row_count for r in star_jobs.build_star(spark, sf0001, out).collect()}
     assert again == got
+
+
+def test_build_star_latest_dimensions_honour_keys(spark, odd):
+    from feedmart.plans.latest import CONTENT_DIM_LATEST_SQL, CRYPTO_DIM_LATEST_SQL, NEWS_DIM_LATEST_SQL
+    from feedmart.sources import FeedTables
+
+    t = FeedTables(spark, odd)
+    tables = star.build_star(spark, t.raw_posts(), t.raw_articles(), t.raw_coins(), dedupe="latest")
+    assert_matches_sql(tables["content_dim"], CONTENT_DIM_LATEST_SQL, odd)
+    assert_matches_sql(tables["news_dim"], NEWS_DIM_LATEST_SQL, odd)
+    assert_matches_sql(tables["crypto_dim"], CRYPTO_DIM_LATEST_SQL, odd)
+
+
+def test_command_line_runs_a_job(spark, sf0001, tmp_path, capsys):
+    from feedmart.__main__ import main
+
+    out = str(tmp_path / "result")
+    main(["top_subreddits", sf0001, out])
+    assert spark.read.parquet(out).count() == 10
