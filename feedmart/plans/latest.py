@@ -6,6 +6,8 @@ The newest observation is the raw row with the greatest ``batch_id``, then the l
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,13 +23,16 @@ def newest_order() -> tuple:
     return (F.col("batch_id"), local_time("extraction_date"))
 
 
-def latest_posts(raw_posts: DataFrame) -> DataFrame:
-    """Each post's newest raw observation."""
-    return newest_per_key(raw_posts, ["post_id"], newest_order())
+def latest_posts(raw_posts: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Each post's newest raw observation, with ``columns`` (default: all). Naming the columns
+    keeps the scan pruned, since the picked row travels through the aggregate whole."""
+    return newest_per_key(raw_posts, ["post_id"], newest_order(), columns=columns)
 
 
 def content_dim_latest(raw_posts: DataFrame) -> DataFrame:
-    return star.content_rows(latest_posts(raw_posts))
+    return star.content_rows(
+        latest_posts(raw_posts, ["post_id", "title", "subreddit", "author", "created_utc"])
+    )
 
 
 def news_dim_latest(raw_articles: DataFrame) -> DataFrame:
@@ -38,22 +43,24 @@ def news_dim_latest(raw_articles: DataFrame) -> DataFrame:
         ["title", "source_name"],
         newest_order(),
         then_smallest=(F.col("category"), F.col("url")),
+        columns=["title", "description", "source_name", "author", "category", "country", "published_at"],
     )
     return star.article_rows(newest)
 
 
-def latest_coins(raw_coins: DataFrame) -> DataFrame:
-    """Each coin's newest raw quote."""
-    return newest_per_key(raw_coins, ["coin_id"], newest_order())
+def latest_coins(raw_coins: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Each coin's newest raw quote, with ``columns`` (default: all)."""
+    return newest_per_key(raw_coins, ["coin_id"], newest_order(), columns=columns)
 
 
 def crypto_dim_latest(raw_coins: DataFrame) -> DataFrame:
-    return star.coin_rows(latest_coins(raw_coins))
+    return star.coin_rows(latest_coins(raw_coins, ["coin_id", "symbol", "name", "market_cap_rank"]))
 
 
 def latest_coin_quotes(raw_coins: DataFrame) -> DataFrame:
     """Each coin's most recent quote, whatever day it was taken."""
-    return latest_coins(raw_coins).select(
+    cols = ["coin_id", "name", "batch_id", "market_cap_rank", "market_cap", "current_price"]
+    return latest_coins(raw_coins, cols).select(
         "coin_id",
         "name",
         "batch_id",

@@ -37,7 +37,7 @@ def engagement_by_hour(raw_posts: DataFrame) -> DataFrame:
     """Posts and mean engagement by UTC weekday (1 Sunday .. 7 Saturday) and hour of creation."""
     created = epoch_seconds("created_utc")
     return (
-        latest_posts(raw_posts)
+        latest_posts(raw_posts, ["created_utc", "score", "num_comments"])
         .where(F.col("created_utc").isNotNull())
         .groupBy(F.dayofweek(created).alias("day_of_week"), F.hour(created).alias("hour"))
         .agg(
@@ -52,7 +52,7 @@ def author_leaderboard(raw_posts: DataFrame, k: int = LEADERBOARD_SIZE) -> DataF
     each), then by posts, then by name. The ranking filter becomes a per-partition group limit
     before the shuffle."""
     per_author = (
-        latest_posts(raw_posts)
+        latest_posts(raw_posts, ["subreddit", "author", "score", "num_comments"])
         .where(_known_author())
         .groupBy("subreddit", "author")
         .agg(
@@ -87,7 +87,7 @@ def author_activity_span(raw_posts: DataFrame) -> DataFrame:
 def post_engagement(raw_posts: DataFrame) -> DataFrame:
     """Each post once at its newest observation, with a non-NULL engagement score."""
     return (
-        latest_posts(raw_posts)
+        latest_posts(raw_posts, ["post_id", "subreddit", "score", "num_comments"])
         .select("post_id", "subreddit", engagement_score().alias("engagement_score"))
         .where(F.col("engagement_score").isNotNull())
     )
@@ -146,7 +146,7 @@ def approx_distinct_authors(raw_posts: DataFrame, rsd: float = APPROX_DISTINCT_R
 
 
 def titled_posts(raw_posts: DataFrame) -> DataFrame:
-    return latest_posts(raw_posts).where(F.col("title").isNotNull())
+    return latest_posts(raw_posts, ["title", "created_utc"]).where(F.col("title").isNotNull())
 
 
 def title_keyword_trends(raw_posts: DataFrame, k: int = TOP_WORDS_PER_MONTH) -> DataFrame:
