@@ -112,3 +112,14 @@ def test_gap_sessions_brute_force(spark):
             n += 1
         want.append((g, start, prev, n))
     assert got == sorted(want)
+
+
+def test_dense_identity_counted_reports_rows(spark):
+    from feedmart.operators.identity import dense_identity_counted
+
+    df = spark.range(0, 2_503, numPartitions=7).selectExpr("id % 11 AS v")
+    numbered, total, counts = dense_identity_counted(df, "rid", start=100)
+    ids = sorted(r.rid for r in numbered.collect())
+    counts.unpersist()
+    assert total == 2_503
+    assert ids == list(range(100, 100 + 2_503))
