@@ -13,7 +13,18 @@ import importlib
 
 from pyspark.sql import SparkSession
 
-MODULES = ("star", "reports", "latest", "posts", "news", "coins", "quality", "ingest", "warehouse", "graphs")
+MODULES = (
+    "star",
+    "reports",
+    "latest",
+    "posts",
+    "news",
+    "coins",
+    "quality",
+    "ingest",
+    "warehouse",
+    "graphs",
+)
 
 
 def find_job(name: str):

@@ -273,7 +273,9 @@ FROM {_QUOTES_SQL}
 GROUP BY coin_id, day
 """
 
-_CLOSES_SQL = f"(SELECT coin_id, day, arg_max(price, batch_id) AS close_price FROM {_QUOTES_SQL} GROUP BY coin_id, day)"
+_CLOSES_SQL = f"""(
+  SELECT coin_id, day, arg_max(price, batch_id) AS close_price
+  FROM {_QUOTES_SQL} GROUP BY coin_id, day)"""
 
 COIN_MOVING_AVERAGE_SQL = f"""
 SELECT coin_id, day,

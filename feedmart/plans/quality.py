@@ -167,8 +167,8 @@ def audit_columns(star: dict[str, DataFrame], raw_coins: DataFrame) -> DataFrame
 AUDIT_FOREIGN_KEYS_SQL = STAR_TABLES_SQL + " UNION ALL ".join(
     f"""
 SELECT '{fact}' AS table_name, '{col}' AS column_name,
-       count(*) FILTER (WHERE f.{col} IS NOT NULL AND f.{col} NOT IN (SELECT {col} FROM {dim}
-                                                                     WHERE {col} IS NOT NULL))::BIGINT AS orphans,
+       count(*) FILTER (WHERE f.{col} IS NOT NULL AND f.{col} NOT IN (
+         SELECT {col} FROM {dim} WHERE {col} IS NOT NULL))::BIGINT AS orphans,
        count(*) FILTER (WHERE f.{col} IS NULL)::BIGINT AS nulls
 FROM {fact} f"""
     for fact, col, dim in FOREIGN_KEYS

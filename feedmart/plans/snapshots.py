@@ -165,7 +165,8 @@ MISSING_SNAPSHOT_DAYS_SQL = "SELECT feed, missing_date FROM (" + " UNION ALL ".j
     f"""
   SELECT '{n}' AS feed, CAST(d AS DATE) AS missing_date
   FROM range(TIMESTAMP '2024-01-01', TIMESTAMP '2027-01-01', INTERVAL 1 DAY) t(d)
-  WHERE CAST(d AS DATE) NOT IN (SELECT CAST(strptime(substr(batch_id, 1, 8), '%Y%m%d') AS DATE) FROM {n})"""
+  WHERE CAST(d AS DATE) NOT IN (
+    SELECT CAST(strptime(substr(batch_id, 1, 8), '%Y%m%d') AS DATE) FROM {n})"""
     for n in RAW_TABLE_NAMES
 ) + ")"
 

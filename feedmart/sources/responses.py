@@ -179,7 +179,13 @@ def extract_articles(responses: DataFrame, feed_scopes: DataFrame) -> DataFrame:
     )
 
 
-COIN_NUMBERS = ("current_price", "market_cap", "price_change_24h", "price_change_percentage_24h", "total_volume")
+COIN_NUMBERS = (
+    "current_price",
+    "market_cap",
+    "price_change_24h",
+    "price_change_percentage_24h",
+    "total_volume",
+)
 
 
 def extract_coins(responses: DataFrame, feed_scopes: DataFrame) -> DataFrame:
