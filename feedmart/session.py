@@ -8,11 +8,10 @@ its own, since there the local disk is the only storage the executors share.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
@@ -41,24 +40,27 @@ def _is_local(spark: SparkSession) -> bool:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """Return the shared folder named by ``spark.checkpoint.dir``.
+    """Return the shared folder named by ``spark.checkpoint.dir``, with its scheme.
 
     A local-mode session without a checkpoint folder gets a new one (and it becomes the session's
     checkpoint folder). A cluster session without one is an error: executors must share storage.
     """
     found = _checkpoint_dir(spark)
     if found:
-        return found.removeprefix("file:")
+        return found
     if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    made = tempfile.mkdtemp(prefix="feedmart-")
-    spark.sparkContext.setCheckpointDir(made)
-    return _checkpoint_dir(spark).removeprefix("file:")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="feedmart-"))
+    return _checkpoint_dir(spark)
 
 
 def run_dir(spark: SparkSession, label: str) -> str:
-    """A new, unique folder for one run of a job, under the shared folder."""
-    path = os.path.join(shared_dir(spark), "feedmart-runs", f"{label}-{uuid.uuid4().hex[:12]}")
-    if path.startswith("/"):
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A new, unique path for one run of a job, under the shared folder; Spark's writers create it."""
+    return f"{shared_dir(spark).rstrip('/')}/feedmart-runs/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """Write `df` as Parquet under the shared folder and read it back, which cuts its lineage."""
+    path = run_dir(df.sparkSession, label)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
