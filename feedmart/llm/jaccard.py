@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -31,8 +31,10 @@ SLICE = 1 << 14
 #: Shingles of all texts per shard of the index, and bits of the map of wanted sets.
 SHARD = 5_000_000
 BITS = 1 << 26
-#: Lists in which a set is first compared with its neighbour.
-FIRST_LISTS = 4
+#: Similar sets must share more than one in so many of their shingles among the indexed ones.
+SHARED = 20
+#: Sets that each set is first compared with, at most.
+PICKS = 4
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -98,8 +100,7 @@ def _read_sets(docs: DataFrame, key: str, text: str, size: int) -> tuple[DataFra
 
 
 def _index(docs: DataFrame, text: str, size: int, percent: int, cells: np.ndarray, shards: int) -> DataFrame:
-    """The lists of shingles that more than one set has in front: `shingle`, `set`, `size`, `position`,
-    and `near`, a set of fitting size beside it in the list's own random order."""
+    """The lists of shingles that more than one set has in front: `shingle`, `set`, `size`, `position`."""
     shared = docs.sparkSession.sparkContext.broadcast(np.minimum(cells, 2**32 - 1).astype(np.uint32))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,7 +110,7 @@ def _index(docs: DataFrame, text: str, size: int, percent: int, cells: np.ndarra
                 rows: dict[int, tuple[np.ndarray, int]] = {}
                 for s in shingle_sets(batch.column("text_"), size):
                     if len(s) and (own := set_id(s)) not in rows:
-                        front = len(s) - -(-percent * len(s) // 100) + 1
+                        front = len(s) - -(-percent * len(s) // 100) + 1 + len(s) // SHARED
                         rank = (often[(s % np.uint64(CELLS)).astype(np.int64)].astype(np.uint64) << np.uint64(32)) | (s >> np.uint64(32))
                         rows[own] = s[np.argsort(rank, kind="stable")[:front]], len(s)
                 if not rows:
@@ -138,29 +139,69 @@ def _index(docs: DataFrame, text: str, size: int, percent: int, cells: np.ndarra
             for column, values in zip(columns, found):
                 column.append(values)
         shingle, sets, sizes, place = map(np.concatenate, columns)
-        order = np.lexsort((mix(sets.view(np.uint64) ^ shingle), shingle))
+        order = np.lexsort((sets, shingle))
         shingle, sets, sizes, place = shingle[order], sets[order], sizes[order], place[order]
         new = np.append(True, (shingle[1:] != shingle[:-1]) | (sets[1:] != sets[:-1]))
         shingle, sets, sizes, place = shingle[new], sets[new], sizes[new], place[new]
         same = np.append(False, shingle[1:] == shingle[:-1])
         several = same | np.append(same[1:], False)
-        before = np.roll(sets, 1)
-        fits = same & (100 * np.minimum(sizes, np.roll(sizes, 1)) >= percent * np.maximum(sizes, np.roll(sizes, 1)))
-        return pa.table(
-            {
-                "shingle": shingle.view(np.int64)[several],
-                "set": sets[several],
-                "size": sizes[several],
-                "position": place[several],
-                "near": pa.array(before[several], mask=~fits[several]),
-            }
-        )
+        return pa.table({"shingle": shingle.view(np.int64)[several], "set": sets[several], "size": sizes[several], "position": place[several]})
 
     names = ["shard", "shingles", "owner", "place", "sets", "sizes"]
     entries = docs.select(docs[text].alias("text_")).mapInArrow(
         run, "shard int, shingles binary, owner binary, place binary, sets binary, sizes binary"
     )
-    return entries.groupBy("shard").applyInArrow(merge, "shingle long, set long, size long, position long, near long")
+    return entries.groupBy("shard").applyInArrow(merge, "shingle long, set long, size long, position long")
+
+
+def _promising(lists: DataFrame, percent: int) -> DataFrame:
+    """Leave out sets that share too few of their first shingles with any others to be similar to one.
+
+    Of two similar sets' first shingles, more than one in `SHARED` of the smaller set are common to both.
+    Sets that fall away shorten lists, which can rule out more; any number of rounds leaves every link.
+    Adds `common`, the first shingles left, and `most`, the shingles that a partner can share at most."""
+    by_set, by_shingle = Window.partitionBy("set"), Window.partitionBy("shingle")
+    for _ in range(2):
+        lists = lists.withColumn("common", F.count(F.lit(1)).over(by_set)).where(f"common > size div {SHARED}")
+        lists = lists.withColumn("sets", F.count(F.lit(1)).over(by_shingle)).where("sets > 1")
+    # First shingles that no other set has are missing from any partner.
+    front = F.expr(f"size - ceil({percent} * size / 100) + 1 + size div {SHARED}")
+    return written(lists.drop("sets").withColumn("most", F.col("size") - front + F.col("common")), "promising-lists")
+
+
+def _neighbours(lists: DataFrame, percent: int) -> DataFrame:
+    """A few pairs for each set: the set of a list that has most in common with others, and a random one."""
+    by_shingle = Window.partitionBy("shingle")
+    centre = F.max(F.struct(F.col("common") / F.col("size"), F.struct("set", "size").alias("n"))).over(by_shingle)
+    beside = F.lag(F.struct("set", "size")).over(by_shingle.orderBy(F.xxhash64("shingle", "set")))
+    near = lists.withColumns({"centre": centre, "beside": beside})
+    near = near.select("shingle", "set", "size", F.explode(F.array("centre.n", "beside")).alias("n"))
+    near = near.where(f"set <> n.set and 100 * least(size, n.size) >= {percent} * greatest(size, n.size)")
+    picks = [f(F.struct(F.xxhash64("shingle", "n.set", F.lit(i)), "n.set"))["set"] for i in range(PICKS // 2) for f in (F.min, F.max)]
+    chosen = near.groupBy("set").agg(F.array(*picks).alias("near")).select("set", F.explode("near").alias("near"))
+    return chosen.select(F.least("set", "near").alias("a"), F.greatest("set", "near").alias("b")).distinct()
+
+
+def _between_classes(lists: DataFrame, percent: int) -> DataFrame:
+    """All pairs of sets from different classes that sizes, positions and common first shingles allow."""
+    several = lists.groupBy("shingle").agg(F.min("class").alias("c"), F.max("class").alias("d")).where("c <> d").select("shingle")
+    left = lists.join(several, "shingle")
+    enough = f">= {percent} * (x.size + y.size)"
+    fits = (
+        f"x.shingle = y.shingle and x.set < y.set and x.class <> y.class and (100 + {percent}) * least(x.most, y.most) {enough}"
+        f" and (100 + {percent}) * (least(x.size - x.position, y.size - y.position) + least(x.position, y.position)) {enough}"
+    )
+    pairs = left.alias("x").join(left.alias("y"), F.expr(fits)).groupBy(F.col("x.set").alias("a"), F.col("y.set").alias("b"))
+    counted = pairs.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.first("x.size").alias("s"),
+        F.first("y.size").alias("t"),
+        F.max("x.position").alias("i"),
+        F.max("y.position").alias("j"),
+    )
+    # Shingles before the last common one that aren't common are missing from the other set.
+    reach = f"(100 + {percent}) * (n + least(s - i, t - j) - 1) >= {percent} * (s + t)"
+    return counted.where(f"n > least(s, t) div {SHARED} and {reach}").select("a", "b")
 
 
 def _members(docs: DataFrame, text: str, size: int, lists: DataFrame) -> DataFrame:
@@ -213,31 +254,14 @@ def similar_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     key. Repeated rows and equal texts link with each other."""
     sets, cells = _read_sets(docs, key, text, size)
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    lists = written(_index(docs, text, size, percent, cells, 8 + total // SHARD), "shingle-lists")
+    lists = _promising(written(_index(docs, text, size, percent, cells, 8 + total // SHARD), "shingle-lists"), percent)
     members = written(_members(docs, text, size, lists), "shingle-members")
 
-    nearby = lists.where("near is not null")
-    picks = [f(F.struct(F.xxhash64("shingle", F.lit(i)), "near"))["near"] for i in range(FIRST_LISTS // 2) for f in (F.min, F.max)]
-    first = nearby.groupBy("set").agg(F.array(*picks).alias("near")).select("set", F.explode("near").alias("near"))
-    first = written(first.select(F.least("set", "near").alias("a"), F.greatest("set", "near").alias("b")).distinct(), "first-pairs")
+    first = written(_neighbours(lists, percent), "first-pairs")
     links = written(_similar(first, members, percent), "first-links")
-
     classes = linked_components(links, "a", "b").select(F.col("node").alias("set"), "component")
-    placed = lists.join(classes, "set", "left").withColumn("class", F.coalesce("component", "set")).select("shingle", "set", "size", "position", "class")
-    placed = written(placed, "classed-lists")
-    still_open = placed.groupBy("shingle").agg(F.min("class").alias("c"), F.max("class").alias("d")).where("c <> d").select("shingle")
-    left = placed.join(still_open, "shingle")
-    reach = "least(x.size - x.position, y.size - y.position)"
-    pairs = (
-        left.alias("x")
-        .join(left.alias("y"), F.expr(
-            f"x.shingle = y.shingle and x.set < y.set and x.class <> y.class and 100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)"
-            f" and (100 + {percent}) * ({reach} + least(x.position, y.position)) >= {percent} * (x.size + y.size)"
-        ))
-        .select(F.col("x.set").alias("a"), F.col("y.set").alias("b"))
-        .distinct()
-        .join(first, ["a", "b"], "left_anti")
-    )
+    placed = lists.join(classes, "set", "left").withColumn("class", F.coalesce("component", "set")).drop("component")
+    pairs = written(_between_classes(written(placed, "classed-lists"), percent).join(first, ["a", "b"], "left_anti"), "more-pairs")
     links = links.union(written(_similar(pairs, members, percent), "more-links"))
     final = linked_components(links, "a", "b").select(F.col("node").alias("set"), "component")
     joined = written(sets.join(final, "set", "left").withColumn("class", F.coalesce("component", "set")).select(key, "n_shingles", "class"), "set-classes")
