@@ -24,7 +24,8 @@ from feedmart.llm.words import pieces
 #: A space between white space and white space (or the end) may join the run before it.
 JOINED_SPACE = re.compile(r"(?<=\s) (?!\S)")
 #: Word counts remembered by a task before it starts afresh; about 100 bytes each.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
+ENCODED_AT_ONCE = 2_000
 
 
 class Encoded:
@@ -110,7 +111,9 @@ def count_tokens(
             if len(known) + len(new) > REMEMBERED:
                 known.clear()
                 new = list(set(rest))
-            known.update(zip(new, sizes([" " + w for w in new])))
+            for i in range(0, len(new), ENCODED_AT_ONCE):
+                part = new[i : i + ENCODED_AT_ONCE]
+                known.update(zip(part, sizes([" " + w for w in part])))
             return (sizes([head])[0] if head else 0) + sum(map(known.__getitem__, rest))
 
         for whole in batches:
