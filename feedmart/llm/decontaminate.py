@@ -55,32 +55,44 @@ class ItemIndex:
         flat = np.concatenate([s for _, s in segments]) if segments else np.empty(0, np.uint64)
         self.terms, at = np.unique(flat, return_inverse=True)
         pairs, tf = np.unique(at * max(1, len(segments)) + owner, return_counts=True)
-        term, self.segment = np.divmod(pairs, max(1, len(segments)))
+        term, segment = np.divmod(pairs, max(1, len(segments)))
         df = np.bincount(term, minlength=len(self.terms))
         idf = np.log(1 + (len(segments) - df + 0.5) / (df + 0.5))
         norm = K1 * (1 - B + B * lengths / max(1.0, lengths.mean() if len(lengths) else 1.0))
-        weight = idf[term] * tf * (K1 + 1) / (tf + norm[self.segment])
-        self.weight = (weight / np.bincount(self.segment, weight, len(segments))[self.segment]).astype(np.float32)
-        self.start = np.searchsorted(term, np.arange(len(self.terms) + 1))
-        self.per_block = -(-max(1, len(segments)) // BLOCKS)
+        weight = idf[term] * tf * (K1 + 1) / (tf + norm[segment])
+        weight /= np.bincount(segment, weight, len(segments))[segment]
+        # Segments of like largest weight share a block, so that short ones don't keep all blocks open.
+        largest = np.zeros(len(segments))
+        np.maximum.at(largest, segment, weight)
+        rank = np.argsort(np.argsort(largest, kind="stable"))
+        self.item = self.item[np.argsort(rank)]
+        self.width = -(-max(1, len(segments)) // BLOCKS)
+        block, self.place = np.divmod(rank[segment], self.width)
+        order = np.lexsort((term, block))
+        term, block, self.place, self.weight = term[order], block[order], self.place[order], weight[order]
+        self.start = np.searchsorted(block * len(self.terms) + term, np.arange(BLOCKS * len(self.terms) + 1))
         self.block_max = np.zeros((len(self.terms), BLOCKS), np.float32)
-        np.maximum.at(self.block_max, (term, self.segment // self.per_block), self.weight)
-        self.most = self.block_max.max(axis=1, initial=0)
-
-    def search(self, terms: np.ndarray, least: float) -> dict[int, float]:
-        """Items with a segment whose score for these terms is at least `least`."""
-        terms = np.unique(terms)
-        open_blocks = self.block_max[terms].sum(axis=0) >= least
-        if not open_blocks.any():
-            return {}
-        spans = [np.arange(self.start[t], self.start[t + 1]) for t in terms]
-        postings = np.concatenate(spans)
-        postings = postings[open_blocks[self.segment[postings] // self.per_block]]
-        scores = np.bincount(self.segment[postings], self.weight[postings], len(self.item))
-        best: dict[int, float] = {}
-        for s in np.flatnonzero(scores >= least):
-            best[int(self.item[s])] = max(best.get(int(self.item[s]), 0.0), float(scores[s]))
-        return best
+        np.maximum.at(self.block_max, (term, block), self.weight)
+
+    def search(self, passage: np.ndarray, term: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Passages, items and scores of at least `least`, from the sorted distinct terms of each passage."""
+        first = np.flatnonzero(np.diff(passage, prepend=-1))
+        if not len(first):
+            return
+        numbers = passage[first]
+        row = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(passage))))
+        reach = np.add.reduceat(self.block_max[term], first) >= least * 0.999
+        for block in np.flatnonzero(reach.any(axis=0)):
+            used = reach[row, block]
+            at, start = row[used], block * len(self.terms) + term[used]
+            counts = self.start[start + 1] - self.start[start]
+            postings = np.repeat(self.start[start] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+            cells = np.repeat(at, counts) * self.width + self.place[postings]
+            found, where = np.unique(cells, return_inverse=True) if self.width * len(first) > 1 << 24 else (None, cells)
+            scores = np.bincount(where, self.weight[postings])
+            good = np.flatnonzero(scores >= least)
+            at, place = np.divmod(good if found is None else found[good], self.width)
+            yield numbers[at], self.item[block * self.width + place], scores[good]
 
 
 def _hits(index: ItemIndex, words: np.ndarray, firsts: np.ndarray, least: float) -> Iterator[tuple]:
@@ -88,20 +100,14 @@ def _hits(index: ItemIndex, words: np.ndarray, firsts: np.ndarray, least: float)
     at[at == len(index.terms)] = 0
     known = index.terms[at] == words
     lengths = np.diff(firsts)
-    cells = -(-lengths // CELL)
-    first_cell = np.concatenate(([0], np.cumsum(cells)))
-    owner = np.repeat(np.arange(len(lengths)), lengths)
-    cell = first_cell[owner] + (np.arange(len(words)) - firsts[owner]) // CELL
-    bound = np.bincount(cell[known], index.most[at[known]], first_cell[-1])
-    reach = bound + np.append(bound[1:], 0)
-    for c in np.flatnonzero(reach >= least * 0.999):
-        doc = int(np.searchsorted(first_cell, c, "right")) - 1
-        begin = firsts[doc] + (c - first_cell[doc]) * CELL
-        end = min(firsts[doc + 1], begin + 2 * CELL)
-        inside = at[begin:end][known[begin:end]]
-        if len(inside):
-            for item, score in index.search(inside, least).items():
-                yield doc, item, score
+    first_cell = np.concatenate(([0], np.cumsum(-(-lengths // CELL))))
+    owner = np.repeat(np.arange(len(lengths)), lengths)[known]
+    cell = first_cell[owner] + (np.flatnonzero(known) - firsts[owner]) // CELL
+    earlier = cell > first_cell[owner]
+    keys = np.unique(np.concatenate((cell, cell[earlier] - 1)) * len(index.terms) + np.concatenate((at[known], at[known][earlier])))
+    for passages, items, scores in index.search(*np.divmod(keys, len(index.terms)), least):
+        docs = np.searchsorted(first_cell, passages, "right") - 1
+        yield from zip(docs.tolist(), items.tolist(), scores.tolist())
 
 
 def find_leaks(
