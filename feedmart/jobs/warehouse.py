@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.jobs.ingest import EXTRACTORS, FEEDS, extract_feed
+from feedmart.jobs.ingest import FEEDS, extract_feed
 from feedmart.jobs.star import count_tables, write_star
 from feedmart.operators.latest import newest_per_key
 from feedmart.plans import latest, reports, star
@@ -24,6 +24,11 @@ FACT_BUILDERS = {
     "news_fact": ("raw_articles", star.news_fact),
     "crypto_price_fact": ("raw_coins", star.crypto_price_fact),
 }
+DIMENSION_BUILDERS = {
+    "content_dim": ("raw_posts", star.content_dim),
+    "news_dim": ("raw_articles", star.news_dim),
+    "crypto_dim": ("raw_coins", star.crypto_dim),
+}
 REPORTS = (
     "reddit_engagement_summary",
     "crypto_daily_performance",
@@ -46,9 +51,8 @@ def load_snapshots(spark: SparkSession, wh: Warehouse, raw: dict[str, DataFrame]
     """Load the snapshots present in ``raw``: dimensions first (missing rows only), then each
     fact's snapshot partitions."""
     wh.merge_dimension("date_dim", star.date_dim(spark))
-    wh.merge_dimension("content_dim", star.content_dim(raw["raw_posts"]))
-    wh.merge_dimension("news_dim", star.news_dim(raw["raw_articles"]))
-    wh.merge_dimension("crypto_dim", star.crypto_dim(raw["raw_coins"]))
+    for name, (source, build) in DIMENSION_BUILDERS.items():
+        wh.merge_dimension(name, build(raw[source]))
     for name, (source, build) in FACT_BUILDERS.items():
         wh.load_facts(name, build(raw[source], carry=["batch_id"]))
 
@@ -87,6 +91,8 @@ def reprocess_batches(
     else:
         wh = Warehouse(spark, warehouse).create()
     in_range = {k: v.where(F.col("batch_id").between(first, last)) for k, v in raw.items()}
+    for name, (source, build) in DIMENSION_BUILDERS.items():
+        wh.merge_dimension(name, build(in_range[source]))
     for name, (source, build) in FACT_BUILDERS.items():
         wh.load_facts(name, build(in_range[source], carry=["batch_id"]))
     parts = [
@@ -192,10 +198,6 @@ def publish_reports(spark: SparkSession, root: str, out: str | None = None) -> D
     return count_tables(spark, current, REPORTS, label="report")
 
 
-def _empty(spark: SparkSession, schema) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
 def daily_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """One scheduled run: extract the three feeds independently from the fetched responses
     (landing snapshots and quarantining rejects), build and write the star from the extracted
@@ -205,13 +207,16 @@ def daily_run(spark: SparkSession, root: str, out: str | None = None) -> DataFra
     t = FeedTables(spark, root)
     fetched, scopes = t.feed_responses(), t.feed_scopes()
     out = out or run_dir(spark, "daily")
-    extracted = {}
+    extracted, failed = {}, []
     for feed in FEEDS:
         try:
             extracted[feed] = extract_feed(spark, fetched, scopes, feed, f"{out}/landed")
-        except Exception:
+        except Exception as error:
             log.exception("extracting %s failed; the other feeds go on", feed)
-            extracted[feed] = _empty(spark, EXTRACTORS[feed][1])
+            failed.append(error)
+    if failed:
+        # The other feeds have landed, but a star without one feed must not become the current one.
+        raise failed[0]
     landing.quarantine(responses.rejected_responses(fetched), f"{out}/landed")
     raw = {
         "raw_posts": extracted["reddit"],

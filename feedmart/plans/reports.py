@@ -1,11 +1,10 @@
 """The five warehouse reports.
 
 Fact rows are first reduced per entity key (and day) and dimensions per key and grouping
-attribute, both after one hash repartition on the key; the join then runs co-partitioned and each
-joined row carries a multiplicity. This is exact (counts and sums distribute over the join), keeps
+attribute, with partial results in every task before anything is shuffled, so a frequent key costs one
+row per task; each joined row then carries a multiplicity. This is exact (counts and sums distribute over the join), keeps
 a dimension with several versions of an entity from multiplying fact rows through the shuffle, and
-moves only reduced rows into the final aggregation. The calendar join is a broadcast of a table
-whose size is known before it is built (``calendar_days``).
+moves only reduced rows into the final aggregation. The calendar is broadcast once its rows are counted.
 """
 
 from __future__ import annotations
@@ -13,44 +12,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.plans.star import DAY_KEY_SQL, INSTANT_SQL, STAR_TABLES_SQL, calendar_days
+from feedmart.plans.star import DAY_KEY_SQL, INSTANT_SQL, STAR_TABLES_SQL
 
-# The calendar is always broadcast; this is its largest accepted size (about 27 years).
+# Largest calendar to broadcast (about 27 years).
 MAX_BROADCAST_CALENDAR_DAYS = 10_000
 TOP_SUBREDDITS = 10
 MARKET_TRENDS_ROWS = 20
 
 
-def broadcast_calendar(date_dim: DataFrame, days: int | None = None) -> DataFrame:
-    """Broadcast hint for the calendar, after checking its size bound."""
-    days = calendar_days() if days is None else days
-    if days > MAX_BROADCAST_CALENDAR_DAYS:
-        return date_dim
-    return F.broadcast(date_dim)
+def broadcast_calendar(date_dim: DataFrame) -> DataFrame:
+    """Broadcast hint for a calendar whose rows, counted here, are within the bound."""
+    rows = date_dim.limit(MAX_BROADCAST_CALENDAR_DAYS + 1).count()
+    return F.broadcast(date_dim) if rows <= MAX_BROADCAST_CALENDAR_DAYS else date_dim
 
 
-def _versions(dim: DataFrame, key: str, attribute: str, partitions: int) -> DataFrame:
+def _versions(dim: DataFrame, key: str, attribute: str) -> DataFrame:
     """Distinct dimension rows per (key, attribute): the multiplicity a join on ``key`` gives.
 
-    ``dim`` may hold repeated rows (such as the dimension's rows before deduplication): rows are
-    hashed by key once, and both the deduplication and the count run within those partitions."""
+    ``dim`` may hold repeated rows (such as the dimension's rows before deduplication)."""
     return (
-        dim.repartition(partitions, key)
-        .distinct()
+        dim.distinct()
         .groupBy(key, attribute)
         .agg(F.count(F.lit(1)).alias("versions"))
     )
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def engagement_by_post_day(fact: DataFrame, partitions: int) -> DataFrame:
+def engagement_by_post_day(fact: DataFrame) -> DataFrame:
     """Engagement fact reduced to one row per (content_key, date_key)."""
     return (
-        fact.repartition(partitions, "content_key")
-        .groupBy("content_key", "date_key")
+        fact.groupBy("content_key", "date_key")
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.sum("engagement_score").alias("engagement_sum"),
@@ -74,9 +64,8 @@ def engagement_by_calendar(
 ) -> DataFrame:
     """Per community and the given calendar columns: observations, mean engagement, total
     upvotes and mean comments. Every content_dim version of a post counts its observations."""
-    n = _partitions(engagement_fact)
-    facts = engagement_by_post_day(engagement_fact, n)
-    versions = _versions(content_dim, "content_key", "subreddit", n)
+    facts = engagement_by_post_day(engagement_fact)
+    versions = _versions(content_dim, "content_key", "subreddit")
     days = broadcast_calendar(date_dim).select("date_key", *calendar)
     return (
         facts.join(versions, "content_key")
@@ -175,17 +164,15 @@ def top_subreddits(
 ) -> DataFrame:
     """The ``k`` communities with the highest mean engagement over all observations (no calendar
     join), with total upvotes; ties by name. Rows come back in rank order."""
-    n = _partitions(engagement_fact)
     facts = (
-        engagement_fact.repartition(n, "content_key")
-        .groupBy("content_key")
+        engagement_fact.groupBy("content_key")
         .agg(
             F.sum("engagement_score").alias("engagement_sum"),
             F.count("engagement_score").alias("engagement_n"),
             F.sum("upvotes").alias("upvotes_sum"),
         )
     )
-    versions = _versions(content_dim, "content_key", "subreddit", n)
+    versions = _versions(content_dim, "content_key", "subreddit")
     return (
         facts.join(versions, "content_key")
         .groupBy("subreddit")
@@ -205,16 +192,14 @@ def news_sentiment_by_category(
 ) -> DataFrame:
     """Per category, year and month of publication: observations and mean keyword sentiment.
     An article under two categories, or with two versions, counts once per dimension row."""
-    n = _partitions(news_fact)
     facts = (
-        news_fact.repartition(n, "article_key")
-        .groupBy("article_key", "date_key")
+        news_fact.groupBy("article_key", "date_key")
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.sum("sentiment_score").alias("sentiment_sum"),
         )
     )
-    versions = _versions(news_dim, "article_key", "category", n)
+    versions = _versions(news_dim, "article_key", "category")
     days = broadcast_calendar(date_dim).select("date_key", "year", "month")
     return (
         facts.join(versions, "article_key")
@@ -270,54 +255,59 @@ def crypto_market_trends(
 
 
 # Reference SQL (DuckDB) of each report, straight from the star tables.
-REDDIT_ENGAGEMENT_SUMMARY_SQL = STAR_TABLES_SQL + """
-SELECT cd.subreddit, dd.year, dd.month, count(*)::BIGINT AS post_count,
-       avg(ef.engagement_score) AS avg_engagement, sum(ef.upvotes)::BIGINT AS total_upvotes,
-       avg(ef.comments_count)::DOUBLE AS avg_comments
-FROM engagement_fact ef
-JOIN content_dim cd ON ef.content_key = cd.content_key
-JOIN date_dim dd ON ef.date_key = dd.date_key
-GROUP BY cd.subreddit, dd.year, dd.month
-"""
-
-CRYPTO_DAILY_PERFORMANCE_SQL = STAR_TABLES_SQL + """
-SELECT cd.name, cd.symbol, dd.full_date, cf.current_price, cf.market_cap,
-       cf.price_change_percentage_24h
-FROM crypto_price_fact cf
-JOIN crypto_dim cd ON cf.crypto_key = cd.crypto_key
-JOIN date_dim dd ON cf.date_key = dd.date_key
-ORDER BY dd.full_date DESC, cd.market_cap_rank ASC NULLS LAST, cd.name NULLS LAST,
-         cd.symbol NULLS LAST, dd.full_date NULLS LAST, cf.current_price NULLS LAST,
-         cf.market_cap NULLS LAST, cf.price_change_percentage_24h NULLS LAST
-"""
-
-NEWS_SENTIMENT_BY_CATEGORY_SQL = STAR_TABLES_SQL + """
-SELECT nd.category, dd.year, dd.month, count(*)::BIGINT AS article_count,
-       avg(nf.sentiment_score)::DOUBLE AS avg_sentiment
-FROM news_fact nf
-JOIN news_dim nd ON nf.article_key = nd.article_key
-JOIN date_dim dd ON nf.date_key = dd.date_key
-GROUP BY nd.category, dd.year, dd.month
-"""
-
-TOP_SUBREDDITS_SQL = STAR_TABLES_SQL + """
-SELECT cd.subreddit, avg(ef.engagement_score) AS avg_engagement,
-       sum(ef.upvotes)::BIGINT AS total_upvotes
-FROM engagement_fact ef
-JOIN content_dim cd ON ef.content_key = cd.content_key
-GROUP BY cd.subreddit
-ORDER BY avg_engagement DESC NULLS LAST, cd.subreddit
-LIMIT 10
+# The three calendar reports as SQL that both engines read, over tables with the given name prefixes.
+def calendar_report_sql(fact: str = "", dim: str = "") -> dict[str, str]:
+    """Observations per key and day times the dimension rows of that key, then the calendar."""
+    calendar = f"JOIN {dim}date_dim USING (date_key)"
+    return {
+        "reddit_engagement_summary": f"""
+SELECT subreddit, year, month, CAST(sum(seen * versions) AS BIGINT) AS post_count,
+       sum(score * versions) / nullif(sum(scored * versions), 0) AS avg_engagement,
+       CAST(sum(votes * versions) AS BIGINT) AS total_upvotes,
+       CAST(sum(replies * versions) AS DOUBLE) / nullif(sum(replied * versions), 0) AS avg_comments
+FROM (SELECT content_key, date_key, count(*) AS seen, sum(engagement_score) AS score,
+             count(engagement_score) AS scored, sum(upvotes) AS votes,
+             sum(comments_count) AS replies, count(comments_count) AS replied
+      FROM {fact}engagement_fact GROUP BY content_key, date_key) AS days
+JOIN (SELECT content_key, subreddit, count(*) AS versions
+      FROM {dim}content_dim GROUP BY content_key, subreddit) AS posts USING (content_key)
+{calendar}
+GROUP BY subreddit, year, month""",
+        "crypto_daily_performance": f"""
+SELECT name, symbol, full_date, current_price, market_cap, price_change_percentage_24h
+FROM {dim}crypto_dim JOIN {fact}crypto_price_fact USING (crypto_key) {calendar}
+ORDER BY full_date DESC, market_cap_rank ASC NULLS LAST, name ASC NULLS LAST, symbol ASC NULLS LAST,
+         current_price ASC NULLS LAST, market_cap ASC NULLS LAST, price_change_percentage_24h ASC NULLS LAST""",
+        "news_sentiment_by_category": f"""
+SELECT category, year, month, CAST(sum(seen * versions) AS BIGINT) AS article_count,
+       CAST(sum(score * versions) AS DOUBLE) / sum(seen * versions) AS avg_sentiment
+FROM (SELECT article_key, date_key, count(*) AS seen, sum(sentiment_score) AS score
+      FROM {fact}news_fact GROUP BY article_key, date_key) AS days
+JOIN (SELECT article_key, category, count(*) AS versions
+      FROM {dim}news_dim GROUP BY article_key, category) AS articles USING (article_key)
+{calendar}
+GROUP BY category, year, month""",
+    }
+
+
+REDDIT_ENGAGEMENT_SUMMARY_SQL = STAR_TABLES_SQL + calendar_report_sql()["reddit_engagement_summary"]
+CRYPTO_DAILY_PERFORMANCE_SQL = STAR_TABLES_SQL + calendar_report_sql()["crypto_daily_performance"]
+NEWS_SENTIMENT_BY_CATEGORY_SQL = STAR_TABLES_SQL + calendar_report_sql()["news_sentiment_by_category"]
+
+TOP_SUBREDDITS_SQL = STAR_TABLES_SQL + f"""
+SELECT subreddit, sum(score * versions) / nullif(sum(scored * versions), 0) AS avg_engagement,
+       sum(votes * versions)::BIGINT AS total_upvotes
+FROM (SELECT content_key, sum(engagement_score) AS score, count(engagement_score) AS scored, sum(upvotes) AS votes
+      FROM engagement_fact GROUP BY content_key)
+JOIN (SELECT content_key, subreddit, count(*) AS versions FROM content_dim GROUP BY ALL) USING (content_key)
+GROUP BY subreddit ORDER BY 2 DESC NULLS LAST, 1 LIMIT {TOP_SUBREDDITS}
 """
 
-CRYPTO_MARKET_TRENDS_SQL = STAR_TABLES_SQL + """
-SELECT cd.name, cf.current_price, cf.price_change_percentage_24h
-FROM crypto_price_fact cf
-JOIN crypto_dim cd ON cf.crypto_key = cd.crypto_key
-WHERE cf.date_key = (SELECT max(date_key) FROM crypto_price_fact)
-ORDER BY cf.market_cap DESC NULLS LAST, cd.name NULLS LAST, cf.current_price NULLS LAST,
-         cf.price_change_percentage_24h NULLS LAST
-LIMIT 20
+CRYPTO_MARKET_TRENDS_SQL = STAR_TABLES_SQL + f"""
+SELECT name, current_price, price_change_percentage_24h
+FROM (SELECT *, rank() OVER (ORDER BY date_key DESC NULLS LAST) AS day_rank FROM crypto_price_fact)
+JOIN crypto_dim USING (crypto_key) WHERE day_rank = 1
+ORDER BY market_cap DESC NULLS LAST, 1 NULLS LAST, 2 NULLS LAST, 3 NULLS LAST LIMIT {MARKET_TRENDS_ROWS}
 """
 
 WEEKEND_ENGAGEMENT_SQL = STAR_TABLES_SQL + """

@@ -24,13 +24,15 @@ REJECT_REASONS = ("status", "not_json", "no_records")
 def parsed(responses: DataFrame) -> DataFrame:
     """Add ``doc``: the body as a VARIANT, or NULL unless it is one complete JSON value.
 
-    Spark's parser stops after the first value, so a body that opens an object or array must
-    also end with the matching bracket (trailing text is not accepted)."""
-    body = F.trim(F.col("body"))
-    first = F.substring(body, 1, 1)
-    last = F.substring(body, -1, 1)
-    closed = F.when(first == "{", last == "}").when(first == "[", last == "]").otherwise(True)
-    return responses.withColumn("doc", F.when(closed, F.try_parse_json(F.col("body"))))
+    Spark's parser stops after the first value. So the body is parsed as the first element of an
+    array that ends with the body's own digest: text after the value, a second value or a bracket too
+    many would leave another array or none."""
+    seal = F.md5(F.col("body"))
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(',"'), seal, F.lit('"]')))
+    # An explode of one element keeps the optimizer from repeating the parse in every expression.
+    sealed = responses.withColumn("pair_", F.explode(F.array(F.try_variant_get(pair, "$", "array<variant>"))))
+    whole = (F.size("pair_") == 2) & (F.try_variant_get(F.col("pair_")[1], "$", "string") == F.md5("body"))
+    return sealed.withColumn("doc", F.when(whole, F.col("pair_")[0])).drop("pair_")
 
 
 def record_array(feed: Column | str = "feed", doc: Column | str = "doc") -> Column:
@@ -213,12 +215,12 @@ def extract_coins(responses: DataFrame, feed_scopes: DataFrame) -> DataFrame:
 
 
 def _json_type(value: Column) -> Column:
-    """JSON type of a value. Integer literals parse to integer types; any literal with a
-    fraction or exponent parses to DECIMAL (even 12.0) or DOUBLE."""
+    """JSON type of a value. Integer literals parse to integer types, or beyond 64 bits to a DECIMAL
+    without a fraction; literals with a fraction or exponent to shorter DECIMALs or DOUBLE."""
     t = F.schema_of_variant(value)
     return (
         F.when(t == "STRING", "string")
-        .when(t.isin("TINYINT", "SMALLINT", "INT", "BIGINT"), "integer")
+        .when(t.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | t.rlike(r"^DECIMAL\((19|2\d|3\d),0\)$"), "integer")
         .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), "decimal")
         .when(t == "BOOLEAN", "boolean")
         .when(t == "VOID", "null")
