@@ -34,7 +34,7 @@ BITS = 1 << 26
 #: Similar sets must share more than one in so many of their shingles among the indexed ones.
 SHARED = 20
 #: Sets that each set is first compared with, at most.
-PICKS = 4
+PICKS = 8
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -186,10 +186,13 @@ def _between_classes(lists: DataFrame, percent: int) -> DataFrame:
     """All pairs of sets from different classes that sizes, positions and common first shingles allow."""
     several = lists.groupBy("shingle").agg(F.min("class").alias("c"), F.max("class").alias("d")).where("c <> d").select("shingle")
     left = lists.join(several, "shingle")
+    # Sets of these sizes share a least number of shingles, so one of them lies among the first
+    # size - least + 1 of either set.
     enough = f">= {percent} * (x.size + y.size)"
+    least = f"((x.size + y.size) * {percent} + {99 + percent}) div {100 + percent}"
     fits = (
         f"x.shingle = y.shingle and x.set < y.set and x.class <> y.class and (100 + {percent}) * least(x.most, y.most) {enough}"
-        f" and (100 + {percent}) * (least(x.size - x.position, y.size - y.position) + least(x.position, y.position)) {enough}"
+        f" and x.position <= x.size - ({least}) and y.position <= y.size - ({least})"
     )
     pairs = left.alias("x").join(left.alias("y"), F.expr(fits)).groupBy(F.col("x.set").alias("a"), F.col("y.set").alias("b"))
     counted = pairs.agg(
@@ -201,7 +204,7 @@ def _between_classes(lists: DataFrame, percent: int) -> DataFrame:
     )
     # Shingles before the last common one that aren't common are missing from the other set.
     reach = f"(100 + {percent}) * (n + least(s - i, t - j) - 1) >= {percent} * (s + t)"
-    return counted.where(f"n > least(s, t) div {SHARED} and {reach}").select("a", "b")
+    return counted.where(reach).select("a", "b")
 
 
 def _members(docs: DataFrame, text: str, size: int, lists: DataFrame) -> DataFrame:
