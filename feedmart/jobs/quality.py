@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedmart.jobs.star import star_tables
 from feedmart.operators.identity import dense_identity
-from feedmart.plans import history, quality, snapshots
+from feedmart.plans import history, landings, quality, snapshots
 from feedmart.session import run_dir, use_utc
 from feedmart.sources import FeedTables
 from feedmart.sources.storage import current_version, new_version
@@ -74,3 +74,11 @@ def content_dim_history(spark: SparkSession, root: str) -> DataFrame:
 
 def community_activity_sessions(spark: SparkSession, root: str) -> DataFrame:
     return history.community_activity_sessions(raw_tables(spark, root)["raw_posts"])
+
+
+def reconcile_landings(spark: SparkSession, root: str) -> DataFrame:
+    """Compare what each snapshot's landing log reports with the rows in the raw tables."""
+    use_utc(spark)
+    t = FeedTables(spark, root)
+    raw = {"reddit": t.raw_posts(), "news": t.raw_articles(), "crypto": t.raw_coins()}
+    return landings.reconcile_landings(spark.read.parquet(t.path("snapshot_landings")), raw)

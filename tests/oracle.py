@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("feed_responses", "feed_scopes", "raw_posts", "raw_articles", "raw_coins")
+TABLES = ("feed_responses", "feed_scopes", "snapshot_landings", "raw_posts", "raw_articles", "raw_coins")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
