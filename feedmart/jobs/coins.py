@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmart.jobs.star import star_tables
-from feedmart.plans import coins
+from feedmart.plans import coins, mentions
 from feedmart.session import use_utc
 from feedmart.sources import FeedTables
 
@@ -55,3 +55,10 @@ def sentiment_vs_market(spark: SparkSession, root: str) -> DataFrame:
     s = star_tables(spark, root)
     returns = coins.daily_returns(FeedTables(spark, root).raw_coins())
     return coins.sentiment_vs_market(s["news_fact"], s["date_dim"], returns)
+
+
+def coin_news_reaction(spark: SparkSession, root: str) -> DataFrame:
+    """How each coin's return differs on days when the news archive names it."""
+    use_utc(spark)
+    t = FeedTables(spark, root)
+    return mentions.coin_news_reaction(t.news_archive(), t.raw_coins(), t.coin_history())

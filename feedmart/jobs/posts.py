@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmart.plans import posts
-from feedmart.session import use_utc
+from feedmart.plans import deletions, posts, star
+from feedmart.session import run_dir, use_utc
 from feedmart.sources import FeedTables
+from feedmart.sources.storage import new_version
 
 
 def _posts(spark: SparkSession, root: str) -> DataFrame:
@@ -58,3 +59,13 @@ def out_of_scope_posts(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     t = FeedTables(spark, root)
     return posts.out_of_scope_posts(t.raw_posts(), t.feed_scopes())
+
+
+def honour_deletions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the raw posts without the names of deleted authors, and the post dimension rebuilt from
+    them, as a new version under ``out``; returns the cleaned posts."""
+    version = new_version(out or run_dir(spark, "without-deleted"))
+    deletions.hide_deleted_authors(_posts(spark, root)).write.parquet(f"{version}/raw_posts")
+    cleaned = spark.read.parquet(f"{version}/raw_posts")
+    star.content_dim(cleaned).write.parquet(f"{version}/content_dim")
+    return cleaned

@@ -6,13 +6,15 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedmart.jobs.ingest import FEEDS, extract_feed
 from feedmart.jobs.star import count_tables, write_star
+from feedmart.operators.identity import dense_identity
 from feedmart.operators.latest import newest_per_key
-from feedmart.plans import latest, reports, star
+from feedmart.plans import latest, quality, reports, star
 from feedmart.plans.star import INSTANT_SQL
-from feedmart.plans.warehouse import FACTS, Warehouse
+from feedmart.plans.warehouse import DIMENSIONS, FACTS, Warehouse
 from feedmart.session import run_dir, use_utc
 from feedmart.sources import FeedTables, landing, responses
 from feedmart.sources.storage import current_version, new_version
@@ -73,6 +75,33 @@ def load_warehouse(spark: SparkSession, root: str, warehouse: str | None = None)
     return wh.counts()
 
 
+def load_written_star(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Load the Parquet folders of a written star into typed tables, dimensions before facts.
+
+    Rows with a missing required value or a text wider than its column go to ``quarantine`` with the
+    names of those columns; all others are loaded whole. Every load fills a new version under
+    ``warehouse``, and the catalog turns to it once all of it is written, so a repeated load doubles
+    nothing. Returns each table's loaded and rejected rows."""
+    use_utc(spark)
+    version = new_version(warehouse or run_dir(spark, "loaded-star"))
+    targets = [("dim", name, None, ddl) for name, ddl in DIMENSIONS.items()]
+    targets += [("fact", name, identity, ddl) for name, (identity, ddl) in FACTS.items()]
+    for space, name, identity, ddl in targets:
+        typed = [F.col(f.name).cast(f.dataType) for f in T.StructType.fromDDL(ddl)]
+        rows = spark.read.parquet(f"{folder.rstrip('/')}/{name}").withColumn("broken_columns", quality.broken_columns(name))
+        rows.where(F.size("broken_columns") > 0).write.parquet(f"{version}/quarantine/{name}")
+        fitting = rows.where(F.size("broken_columns") == 0).select(*typed)
+        (dense_identity(fitting, identity) if identity else fitting).write.parquet(f"{version}/{space}/{name}")
+    wh = Warehouse(spark, version, by_snapshot=False).create()
+    counts = None
+    for space, name, *_ in targets:
+        loaded = wh.read(f"{space}.{name}").agg(F.count(F.lit(1)).alias("loaded_rows"))
+        rejected = spark.read.parquet(f"{version}/quarantine/{name}").agg(F.count(F.lit(1))).scalar()
+        row = loaded.select(F.lit(f"{space}.{name}").alias("table_name"), "loaded_rows", rejected.alias("rejected_rows"))
+        counts = row if counts is None else counts.unionByName(row)
+    return counts
+
+
 def reprocess_batches(
     spark: SparkSession,
     root: str,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedmart.functions import money
 from feedmart.functions.measures import plain_money
-from feedmart.plans.star import STAR_TABLES_SQL
+from feedmart.plans.star import STAR_TABLES, STAR_TABLES_SQL
 
 # Declared foreign keys: (fact, column, dimension).
 FOREIGN_KEYS = (
@@ -128,6 +128,16 @@ def _violation(column: str, rule: str, limit) -> F.Column:
     return raw.isNotNull() & plain_money(raw, limit).isNull()
 
 
+def broken_columns(table: str, rules: tuple[str, ...] = ("not_null", "max_length")) -> F.Column:
+    """The columns of a star table's row that break a rule of the given kinds."""
+    found = [
+        F.when(F.coalesce(_violation(c, rule, limit), F.lit(False)), F.lit(c))
+        for t, c, rule, limit in COLUMN_RULES
+        if t == table and rule in rules
+    ]
+    return F.array_compact(F.array(*found).cast("array<string>"))
+
+
 def audit_columns(star: dict[str, DataFrame], raw_coins: DataFrame) -> DataFrame:
     """Per DDL rule: the number of rows that break it (zero counts included). Decimal ranges are
     checked on the raw values the price fact rounds."""
@@ -224,3 +234,21 @@ ASSIGN_FACT_IDS_SQL = " UNION ALL ".join(
         ("crypto_price_fact", "raw_coins"),
     )
 )
+
+LOAD_WRITTEN_STAR_SQL = STAR_TABLES_SQL + " UNION ALL ".join(
+    f"SELECT '{space}.{table}' AS table_name, count(*) FILTER (WHERE NOT ({bad}))::BIGINT AS loaded_rows, "
+    f"count(*) FILTER (WHERE {bad})::BIGINT AS rejected_rows FROM {table}"
+    for space, table, bad in (
+        (
+            "fact" if table.endswith("_fact") else "dim",
+            table,
+            " OR ".join(
+                f"{c} IS NULL" if rule == "not_null" else f"coalesce(length({c}) > {limit}, false)"
+                for t, c, rule, limit in COLUMN_RULES
+                if t == table and rule != "fits_decimal"
+            )
+            or "false",
+        )
+        for table in STAR_TABLES
+    )
+)

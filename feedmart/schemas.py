@@ -57,4 +57,19 @@ EXTRACTED_COINS = _struct(
     ("last_updated", STRING), ("extraction_date", STRING), ("batch_id", STRING),
 )
 
+COIN_HISTORY = _struct(("coin_id", STRING), ("day", T.DateType()), ("close", DOUBLE))
+
+NEWS_ARCHIVE = _struct(
+    ("article_id", LONG), ("title", STRING), ("description", STRING), ("source_name", STRING),
+    ("category", STRING), ("published_at", T.TimestampType()),
+)
+
+# Post records as the forum sends them.
+SENT_POSTS = _struct(
+    ("id", STRING), ("name", STRING), ("title", STRING), ("author", STRING), ("subreddit", STRING),
+    ("score", LONG), ("upvote_ratio", DOUBLE), ("num_comments", LONG), ("created_utc", DOUBLE),
+    ("selftext", STRING), ("url", STRING), ("over_18", T.BooleanType()), ("link_flair_text", STRING),
+    ("batch_id", STRING),
+)
+
 RAW_TABLES = {"raw_posts": RAW_POSTS, "raw_articles": RAW_ARTICLES, "raw_coins": RAW_COINS}

@@ -87,6 +87,17 @@ def scan_snapshot_files(
     return rows, damaged
 
 
+def scan_evolving(spark: SparkSession, folder: str, known: T.StructType) -> DataFrame:
+    """Landed JSON Lines snapshots whose records gained fields over time, as one table.
+
+    Columns of ``known`` keep their types. All files are searched for further fields, which become
+    further columns; where a record lacks a field, it is NULL."""
+    names = {name.lower() for name in known.fieldNames()}
+    further = [field for field in spark.read.json(folder).schema if field.name.lower() not in names]
+    whole = T.StructType([*known.fields, *further])
+    return spark.read.schema(whole).json(folder).select(*["`" + name.replace("`", "``") + "`" for name in whole.fieldNames()])
+
+
 def evolve_schema(snapshots: list[DataFrame]) -> DataFrame:
     """Union snapshots whose records gained or lost fields over time: columns are matched by
     name, and a field absent from a snapshot is NULL in its rows."""

@@ -40,3 +40,9 @@ class FeedTables:
 
     def feed_scopes(self) -> DataFrame:
         return self.read("feed_scopes", schemas.FEED_SCOPES)
+
+    def coin_history(self) -> DataFrame:
+        return self.read("coin_history", schemas.COIN_HISTORY)
+
+    def news_archive(self) -> DataFrame:
+        return self.read("news_archive", schemas.NEWS_ARCHIVE)

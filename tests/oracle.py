@@ -9,7 +9,9 @@ import os
 
 import duckdb
 
-TABLES = ("feed_responses", "feed_scopes", "snapshot_landings", "raw_posts", "raw_articles", "raw_coins")
+TABLES = (
+    "feed_responses", "feed_scopes", "snapshot_landings", "raw_posts", "raw_articles", "raw_coins", "coin_history", "news_archive",
+)
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -1,7 +1,7 @@
 import pytest
 
 from feedmart.jobs import coins as coin_jobs
-from feedmart.plans import coins
+from feedmart.plans import coins, mentions
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -13,6 +13,7 @@ CASES = [
     (coin_jobs.coin_top_movers, coins.COIN_TOP_MOVERS_SQL),
     (coin_jobs.coin_rank_moves, coins.COIN_RANK_MOVES_SQL),
     (coin_jobs.crypto_rank_history, coins.CRYPTO_RANK_HISTORY_SQL),
+    (coin_jobs.coin_news_reaction, mentions.COIN_NEWS_REACTION_SQL),
     (coin_jobs.stale_prices, coins.STALE_PRICES_SQL),
     (coin_jobs.sentiment_vs_market, coins.SENTIMENT_VS_MARKET_SQL),
 ]
