@@ -27,6 +27,9 @@ MODULES = (
 )
 
 
+SHOWN = 50
+
+
 def find_job(name: str):
     for module in MODULES:
         jobs = importlib.import_module(f"feedmart.jobs.{module}")
@@ -47,7 +50,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:
-        result.show(50, truncate=False)
+        result.show(SHOWN, truncate=False)
+        print(f"At most {SHOWN} rows are shown; name an output folder to get all of them.")
 
 
 if __name__ == "__main__":

@@ -45,13 +45,16 @@ def discover_feed_schema(spark: SparkSession, root: str) -> DataFrame:
 def extract_feed(
     spark: SparkSession, fetched: DataFrame, scopes: DataFrame, feed: str, out: str
 ) -> DataFrame:
-    """Extract one feed, land its snapshots and quarantine its rejected responses; returns the
-    landed records read back with the feed's schema."""
+    """Extract one feed, land its snapshots, quarantine its rejected responses and write the record
+    count of each response under ``<feed>-counts``; returns the landed records of these responses'
+    runs, read back with the feed's schema."""
     extract, schema = EXTRACTORS[feed]
     path = landing.land_snapshots(extract(fetched, scopes), out, feed)
-    rejected = responses.rejected_responses(fetched.where(fetched["feed"] == feed))
-    landing.quarantine(rejected, f"{out}/{feed}-rejected")
-    return landing.read_landed(spark, path, schema)
+    own = fetched.where(fetched["feed"] == feed)
+    landing.quarantine(responses.rejected_responses(own), f"{out}/{feed}-rejected")
+    landing.write_by_run(responses.ingest_report(own), f"{out}/{feed}-counts")
+    landed = landing.read_landed(spark, path, schema)
+    return landed.join(own.select("batch_id").distinct(), "batch_id", "left_semi").select(landed.columns)
 
 
 def _extract(spark: SparkSession, root: str, feed: str, out: str | None) -> DataFrame:
@@ -72,3 +75,13 @@ def extract_news_articles(spark: SparkSession, root: str, out: str | None = None
 def extract_coin_prices(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Land coin records per run; a run with a failed in-scope response lands no coins."""
     return _extract(spark, root, "crypto", out)
+
+
+def scan_post_snapshots(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Post records of a folder of snapshot files, each with its file's name.
+
+    Files that are damaged are listed by name in ``out/damaged-files``."""
+    use_utc(spark)
+    rows, damaged = landing.scan_snapshot_files(spark, folder, schemas.RAW_POSTS)
+    damaged.write.mode("append").parquet(f"{out or run_dir(spark, 'snapshot-scan')}/damaged-files")
+    return rows

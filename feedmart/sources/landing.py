@@ -46,9 +46,13 @@ def read_landed(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
 
 def quarantine(rejected: DataFrame, root: str) -> str:
     """Write rejected responses with their reasons under ``root/quarantine``, by run."""
-    path = f"{root.rstrip('/')}/quarantine"
+    return write_by_run(rejected, f"{root.rstrip('/')}/quarantine")
+
+
+def write_by_run(rows: DataFrame, path: str) -> str:
+    """Write rows as Parquet by run; a rerun replaces only its own runs' folders."""
     (
-        _by_snapshot(rejected)
+        _by_snapshot(rows)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
@@ -62,9 +66,10 @@ def scan_snapshot_files(
 ) -> tuple[DataFrame, DataFrame]:
     """Read a folder of JSON array snapshot files with an explicit schema (no inference).
 
-    Returns the records with ``source_file`` (the file name), and the damaged files: those whose
-    text is not a complete JSON array. A damaged file's placeholder row (every field NULL) is
-    left out; records of intact files are all kept, repeats included."""
+    Returns the records with ``source_file`` (the file name), and the damaged files with the records
+    that could still be read: those whose text is not a complete JSON array. A damaged file's
+    placeholder row (every field NULL) is left out; records of intact files are all kept, repeats
+    included."""
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
     raw = (
         spark.read.schema(with_corrupt)
@@ -81,7 +86,7 @@ def scan_snapshot_files(
     damaged = (
         raw.where(F.col(CORRUPT).isNotNull())
         .groupBy("source_file")
-        .agg(F.count(F.lit(1)).alias("damaged_records"))
+        .agg(F.count_if(~placeholder).alias("records_read"))
     )
     rows = raw.where(~placeholder).select(*fields, "source_file")
     return rows, damaged
