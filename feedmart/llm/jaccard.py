@@ -159,12 +159,13 @@ def _promising(lists: DataFrame, percent: int) -> DataFrame:
 
     Of two similar sets' first shingles, more than one in `SHARED` of the smaller set are common to both.
     Sets that fall away shorten lists, which can rule out more; any number of rounds leaves every link.
-    Adds `common`, the first shingles left, and `most`, the shingles that a partner can share at most."""
+    Adds `common`, the first shingles left, and `most`, the shingles that a partner can share at most if
+    its own first shingles reach as far in the common order."""
     by_set, by_shingle = Window.partitionBy("set"), Window.partitionBy("shingle")
     for _ in range(2):
         lists = lists.withColumn("common", F.count(F.lit(1)).over(by_set)).where(f"common > size div {SHARED}")
         lists = lists.withColumn("sets", F.count(F.lit(1)).over(by_shingle)).where("sets > 1")
-    # First shingles that no other set has are missing from any partner.
+    # First shingles that no other set has among its own are missing from partners whose first ones reach as far.
     front = F.expr(f"size - ceil({percent} * size / 100) + 1 + size div {SHARED}")
     return written(lists.drop("sets").withColumn("most", F.col("size") - front + F.col("common")), "promising-lists")
 
@@ -187,11 +188,11 @@ def _between_classes(lists: DataFrame, percent: int) -> DataFrame:
     several = lists.groupBy("shingle").agg(F.min("class").alias("c"), F.max("class").alias("d")).where("c <> d").select("shingle")
     left = lists.join(several, "shingle")
     # Sets of these sizes share a least number of shingles, so one of them lies among the first
-    # size - least + 1 of either set.
+    # size - least + 1 of either set. `most` holds for the set whose first shingles end first, so for one of both.
     enough = f">= {percent} * (x.size + y.size)"
     least = f"((x.size + y.size) * {percent} + {99 + percent}) div {100 + percent}"
     fits = (
-        f"x.shingle = y.shingle and x.set < y.set and x.class <> y.class and (100 + {percent}) * least(x.most, y.most) {enough}"
+        f"x.shingle = y.shingle and x.set < y.set and x.class <> y.class and (100 + {percent}) * greatest(x.most, y.most) {enough}"
         f" and x.position <= x.size - ({least}) and y.position <= y.size - ({least})"
     )
     pairs = left.alias("x").join(left.alias("y"), F.expr(fits)).groupBy(F.col("x.set").alias("a"), F.col("y.set").alias("b"))
