@@ -39,7 +39,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     """All documents, with personal data and the terms that reveal it replaced by their kind."""
     found = sanitise.find_personal_data(docs, columns=tuple(docs.columns))
     clean = sanitise.masked(F.col("text"), F.concat("entities", "terms"))
-    changed = F.size("entities") > 0
+    changed = F.size(F.concat("entities", "terms")) > 0
     return found.withColumn("n_chars", F.when(changed, F.length(clean)).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)).withColumn(
         "text", clean
     ).select(docs.columns)

@@ -3,12 +3,14 @@
 Email addresses, IP addresses, payment cards and phone numbers are found by pattern. A term near such
 an entity can reveal it as well, for instance a name that never occurs without one address. How much a
 term tells about an entity is their pointwise mutual information in the corpus; knowing the entity
-itself tells its information content. Terms that reach a share of that are disclosed and removed,
-identifiers are generalised to their kind. All steps are Spark expressions.
+itself tells its information content. Terms that reach a share of that, and hardly meet the entity by
+chance, are removed wherever they occur; identifiers are generalised to their kind. All steps are Spark
+expressions.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +30,7 @@ PATTERNS = {
 #: What a text must hold for a pattern to match.
 HINTS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 TERM = r"[\p{L}\p{N}]{2,}+"
+BETWEEN = r"[^\p{L}\p{N}]+"
 SPAN = "array<struct<kind:string,start:bigint,end:bigint,value:string>>"
 
 
@@ -54,10 +57,10 @@ def of_kind(found: Column, kind: str) -> Column:
     return F.filter(found, lambda span: span["kind"] == kind)
 
 
-def spans(text: Column, kind: str, pattern: str) -> Column:
+def spans(text: Column, kind: str, pattern: str | Column) -> Column:
     """All matches with their places in characters, from the texts between them."""
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.split(text, pattern, -1)
+    gaps = F.split(text, F.lit(pattern), F.lit(-1))
     start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(SPAN).alias("found"))
 
     def add(state: Column, pair: Column) -> Column:
@@ -85,8 +88,13 @@ def written_spans(column: Column) -> Column:
     return F.array_join(F.transform(column, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def outside(words: Column, found: Column) -> Column:
+    """The words that overlap no entity."""
+    return F.filter(words, lambda w: ~F.exists(found, lambda e: (e["start"] < w["end"]) & (w["start"] < e["end"])))
+
+
 def nearby_terms(text: Column, found: Column, reach: int) -> Column:
-    """Whole words within `reach` characters of an entity, with the entity and a hash of the surroundings."""
+    """Whole words within `reach` characters of an entity, each with a hash of the entity."""
 
     def around(e: Column) -> Column:
         begin = F.greatest(F.lit(0), e["start"] - reach)
@@ -100,7 +108,6 @@ def nearby_terms(text: Column, found: Column, reach: int) -> Column:
                 words,
                 lambda w: F.struct(
                     F.sha1(e["value"]).alias("entity"),
-                    F.xxhash64(before, after).alias("context"),
                     F.lower(w["value"]).alias("term"),
                     (w["start"] + offset).alias("start"),
                     (w["end"] + offset).alias("end"),
@@ -110,30 +117,29 @@ def nearby_terms(text: Column, found: Column, reach: int) -> Column:
         return F.concat(placed(left, begin), placed(right, e["end"]))
 
     words = F.flatten(F.transform(found, around))
-    return F.filter(words, lambda w: ~F.exists(found, lambda e: (e["start"] < w["end"]) & (w["start"] < e["end"])))
+    return F.array_distinct(F.transform(outside(words, found), lambda w: F.struct(w["entity"].alias("entity"), w["term"].alias("term"))))
 
 
-def revealing_terms(docs: DataFrame, text: str, found: DataFrame, share: float, contexts: int) -> DataFrame:
-    """Pairs of `entity` and `term` whose mutual information reaches `share` of the entity's information.
+def revealing_terms(found: DataFrame, share: float, chance: float) -> DataFrame:
+    """Each `term` whose mutual information with an entity reaches `share` of the entity's information.
 
-    Probabilities are shares of all texts. A pair needs `contexts` different surroundings, so that copies
-    of one passage are no evidence."""
-    near = found.select("row_", F.explode("near_").alias("n")).select("row_", "n.entity", "n.term", "n.context")
-    seen = near.groupBy("entity", "term", "context").agg(F.count(F.lit(1)).alias("c_"))
-    backed = seen.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("c_")).where(F.col("c_") >= contexts).drop("c_")
-    together = near.drop("context").distinct().groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both_"))
-    pairs = written(backed.join(together, ["entity", "term"]), "pii-pairs")
+    Probabilities are shares of all texts. If term and entity were independent, they would meet in as many
+    texts with a probability of at most `chance` (Chernoff's bound). A single meeting can be enough when
+    both are rare among many texts."""
+    near = found.select(F.explode("near_").alias("n")).select("n.entity", "n.term")
+    pairs = written(near.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both_")), "pii-pairs")
     if pairs.isEmpty():
-        return pairs.select("entity", "term")
-    entity = found.select("row_", F.explode(F.array_distinct(F.transform("entities_", lambda e: F.sha1(e["value"])))).alias("entity"))
+        return pairs.select("term")
+    entity = found.select(F.explode(F.array_distinct(F.transform("entities_", lambda e: F.sha1(e["value"])))).alias("entity"))
     entity = entity.groupBy("entity").agg(F.count(F.lit(1)).alias("e_"))
-    words = docs.select(F.explode(F.array_distinct(F.split(F.lower(docs[text]), r"[^\p{L}\p{N}]+"))).alias("term"))
+    words = found.select(F.explode(F.array_distinct(F.transform(F.split("text_", BETWEEN), lambda w: F.lower(w)))).alias("term"))
     term = words.groupBy("term").agg(F.count(F.lit(1)).alias("t_"))
     total = F.lit(float(found.count()))
-    told = F.log2(F.col("both_") * total / (F.col("e_") * F.col("t_")))
-    own = F.log2(total / F.col("e_"))
+    expected = F.col("e_") * F.col("t_") / total
+    told, own = F.log2(F.col("both_") / expected), F.log2(total / F.col("e_"))
+    evidence = F.col("both_") * (F.log(F.col("both_") / expected) - 1) + expected
     joined = pairs.join(entity, "entity").join(term, "term")
-    return joined.where((own > 0) & (told >= own * share)).select("entity", "term")
+    return joined.where((own > 0) & (told >= own * share) & (evidence >= -math.log(chance))).select("term").distinct()
 
 
 def find_personal_data(
@@ -142,25 +148,28 @@ def find_personal_data(
     columns: tuple[str, ...] = ("doc_id",),
     reach: int = 60,
     share: float = 0.9,
-    contexts: int = 3,
+    chance: float = 0.01,
 ) -> DataFrame:
     """The named columns of every row, `entities` (identifiers by kind, then place) and `terms` (words
-    that reveal them, by place). Places are in characters, the end exclusive.
+    that reveal one of any text, by place). Places are in characters, the end exclusive.
 
     A null or empty text has none. Repeated rows get the same spans each."""
-    own = [docs[c].alias(f"c{i}_") for i, c in enumerate(columns)]
-    body = F.coalesce(docs[text], F.lit(""))
-    base = docs.select(*own, body.alias("text_")).withColumn("entities_", entities(F.col("text_")))
-    near = F.when(F.size("entities_") > 0, nearby_terms(F.col("text_"), F.col("entities_"), reach))
-    found = written(base.withColumn("near_", near).drop("text_").withColumn("row_", F.monotonically_increasing_id()), "pii")
-    risky = written(revealing_terms(docs, text, found, share, contexts), "pii-terms")
-    hit = found.select("row_", F.explode("near_").alias("n")).select("row_", "n.*").join(risky, ["entity", "term"])
-    span = F.struct(F.lit("term").alias("kind"), "start", "end", F.col("term").alias("value"))
-    terms = hit.groupBy("row_").agg(F.sort_array(F.collect_set(span)).alias("terms_"))
-    return found.join(terms, "row_", "left").select(
-        *[F.col(f"c{i}_").alias(c) for i, c in enumerate(columns)],
+    own = [docs[c].alias(f"c{i}_") for i, c in enumerate(columns) if c != text]
+    body = F.coalesce("text_", F.lit(""))
+    base = docs.select(*own, docs[text].alias("text_")).withColumn("entities_", entities(body))
+    near = F.when(F.size("entities_") > 0, nearby_terms(body, F.col("entities_"), reach))
+    found = written(base.withColumn("near_", near).withColumn("row_", F.monotonically_increasing_id()), "pii")
+    words = found.select("row_", F.explode(F.array_distinct(F.split("text_", BETWEEN))).alias("word"))
+    words = words.where(F.length("word") > 1).withColumn("term", F.lower("word"))
+    risky = written(revealing_terms(found, share, chance), "pii-terms")
+    hit = words.join(risky, "term").groupBy("row_").agg(F.array_join(F.collect_set("word"), "|").alias("words_"))
+    pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), "words_", F.lit(r")(?![\p{L}\p{N}])"))
+    places = F.transform(outside(spans(body, "term", pattern), F.col("entities_")), lambda w: w.withField("value", F.lower(w["value"])))
+    terms = F.when(F.col("words_").isNotNull(), places)
+    return found.join(hit, "row_", "left").select(
+        *[F.col("text_" if c == text else f"c{i}_").alias(c) for i, c in enumerate(columns)],
         F.col("entities_").alias("entities"),
-        F.coalesce("terms_", F.array().cast(SPAN)).alias("terms"),
+        F.coalesce(terms, F.array().cast(SPAN)).alias("terms"),
     )
 
 

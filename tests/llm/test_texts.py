@@ -143,6 +143,17 @@ def test_terms_that_give_an_entity_away_are_removed(spark):
     assert all(out[i].clean == texts[i] and not out[i].terms for i in range(5, len(texts)))
 
 
+def test_terms_of_a_rare_entity_are_removed_everywhere(spark):
+    """The names and addresses are made up."""
+    filler = "the report came late and it rained all day so we met by the river "
+    texts = [f"the report of Zarnok came by z@made.up late. {filler * 3}ZARNOK met it", "so Zarnok came late"] + [filler] * 2000
+    docs = rows(spark, texts)
+    found = sanitise.find_personal_data(docs, columns=("doc_id", "text")).withColumn("clean", sanitise.masked(F.col("text"), F.concat("entities", "terms")))
+    out = {r.doc_id: r.clean for r in found.where("doc_id < 3").collect()}
+    assert out[0] == f"the report [TERM] [TERM] came by [EMAIL] late. {filler * 3}[TERM] met it"
+    assert out[1] == "so [TERM] came late" and out[2] == filler
+
+
 def test_text_statistics(spark, documents):
     texts = [None, "", "\n\n", "A b\nA b\n c", "one two three four five one two three four five", "a # | x\x0by", "é ü", "same words " * 9, *documents["text"][:200]]
     found = {r[0]: r[1:6] for r in rules.text_statistics(rows(spark, texts)).collect()}
