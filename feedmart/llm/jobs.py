@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.llm import decontaminate, html, jaccard, language, mixing, ngram_lm, rules, sanitise, tokens, warc
+from feedmart.llm import (
+    decontaminate,
+    html,
+    importance,
+    jaccard,
+    language,
+    licenses,
+    mixing,
+    ngram_lm,
+    rules,
+    sanitise,
+    search,
+    tokens,
+    warc,
+)
 from feedmart.session import run_dir, use_utc, written
 
 
@@ -83,3 +97,18 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     return html.extract_text(table(spark, folder, "pages"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and the twentieth drawn by it."""
+    return importance.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that every document names or quotes."""
+    return licenses.find_licenses(table(spark, folder, "documents"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.best_texts(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

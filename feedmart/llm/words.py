@@ -17,6 +17,8 @@ import xxhash
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+#: Letters, digits and the bytes of longer characters stay, A-Z as a-z; every other byte is a space.
+LETTERS = np.where(np.array([i > 127 or chr(i).isalnum() for i in range(256)]), LOWER, 32).astype(np.uint8)
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 #: Words are hashed in stretches of so many bytes, which bounds the tables of powers.
