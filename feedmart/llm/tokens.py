@@ -9,6 +9,7 @@ not by the text.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 
@@ -77,6 +78,27 @@ def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
     return tokenizer.normalizer is None and kind.startswith("ByteLevel(add_prefix_space=False") and "use_regex=True" in kind
 
 
+class WordCounts:
+    """Numbers of tokens of texts, cut before spaces that follow a word; each new word is encoded once."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+        self.known: dict[str, int] = {}
+
+    def sizes(self, parts: list[str]) -> Iterator[int]:
+        for i in range(0, len(parts), ENCODED_AT_ONCE):
+            yield from map(len, self.tokenizer.encode_batch_fast(parts[i : i + ENCODED_AT_ONCE], add_special_tokens=False))
+
+    def count(self, texts: list[str]) -> list[int]:
+        split = [text.split(" ") for text in texts]
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        new = list({word for _, *rest in split for word in rest}.difference(self.known))
+        self.known.update(zip(new, self.sizes([" " + word for word in new])))
+        heads = self.sizes([head for head, *_ in split])
+        return [head + sum(map(self.known.__getitem__, rest)) for head, (_, *rest) in zip(heads, split)]
+
+
 def count_tokens(
     docs: DataFrame,
     tokenizer_json: str,
@@ -94,34 +116,26 @@ def count_tokens(
     not be encoded again."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark runs a task per core; more threads in each only cost time.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(tokenizer_json)
         by_word = _splits_at_spaces(tokenizer)
-        known: dict[str, int] = {}
-
-        def sizes(parts: list[str]) -> list[int]:
-            return [len(e) for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+        counts = WordCounts(tokenizer)
 
         def count(value: str) -> int:
             if len(value) > chunk:
                 return count_long(tokenizer, value, chunk, overlap)
-            if not by_word or JOINED_SPACE.search(value):
-                return sizes([value])[0]
-            head, *rest = value.split(" ")
-            new = [w for w in set(rest) if w not in known]
-            if len(known) + len(new) > REMEMBERED:
-                known.clear()
-                new = list(set(rest))
-            for i in range(0, len(new), ENCODED_AT_ONCE):
-                part = new[i : i + ENCODED_AT_ONCE]
-                known.update(zip(part, sizes([" " + w for w in part])))
-            return (sizes([head])[0] if head else 0) + sum(map(known.__getitem__, rest))
+            return len(tokenizer.encode(value, add_special_tokens=False)) if value else 0
 
         for whole in batches:
-            for batch in pieces(whole, "text_"):
-                texts = batch.column("text_")
-                lengths = pc.fill_null(pc.binary_length(texts), 0).cast(pa.int64())
-                counts = pa.array([count(t) if t else 0 for t in texts.to_pylist()], pa.int64())
-                yield pa.RecordBatch.from_arrays([batch.column(0), lengths, counts], [key, "n_bytes", "n_tokens"])
+            for batch in pieces(whole, "text_", 4 << 20):
+                column = batch.column("text_")
+                lengths = pc.fill_null(pc.binary_length(column), 0).cast(pa.int64())
+                texts = [t or "" for t in column.to_pylist()]
+                plain = [i for i, t in enumerate(texts) if by_word and t and len(t) <= chunk and not JOINED_SPACE.search(t)]
+                known = dict(zip(plain, counts.count([texts[i] for i in plain])))
+                found = pa.array([known[i] if i in known else count(t) for i, t in enumerate(texts)], pa.int64())
+                yield pa.RecordBatch.from_arrays([batch.column(0), lengths, found], [key, "n_bytes", "n_tokens"])
 
     schema = StructType([docs.schema[key], StructField("n_bytes", LongType()), StructField("n_tokens", LongType())])
     return docs.select(docs[key], docs[text].alias("text_")).mapInArrow(run, schema)
