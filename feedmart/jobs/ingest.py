@@ -49,7 +49,10 @@ def extract_feed(
     count of each response under ``<feed>-counts``; returns the landed records of these responses'
     runs, read back with the feed's schema."""
     extract, schema = EXTRACTORS[feed]
-    path = landing.land_snapshots(extract(fetched, scopes), out, feed)
+    # Kept while it is counted and landed, so that bodies are parsed once for both.
+    records = extract(fetched, scopes).persist()
+    path = landing.land_snapshots(records, out, feed)
+    records.unpersist()
     own = fetched.where(fetched["feed"] == feed)
     landing.quarantine(responses.rejected_responses(own), f"{out}/{feed}-rejected")
     landing.write_by_run(responses.ingest_report(own), f"{out}/{feed}-counts")

@@ -19,6 +19,8 @@ def use_utc(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    # Folders of snapshots are listed by as many tasks as a shuffle has, not by a task each.
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.conf.get("spark.sql.shuffle.partitions"))
     # JSON objects may repeat a key; the last one counts.
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark

@@ -15,14 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedmart.operators.spread import spread
+
 CORRUPT = "_corrupt_record"
 
 
 def _by_snapshot(df: DataFrame) -> DataFrame:
-    """Cluster rows by run so each run folder is written by one task; the explicit task count
-    keeps adaptive execution from merging every writer into one."""
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(tasks, "batch_id")
+    """Deal rows by run: a run's folder is written by one task, or by several if it is large."""
+    sizes = df.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
+    return spread(df, "batch_id", sizes, F.xxhash64(*df.columns))
 
 
 def land_snapshots(records: DataFrame, root: str, feed: str) -> str:
