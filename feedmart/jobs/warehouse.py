@@ -13,6 +13,7 @@ from feedmart.jobs.star import count_tables, write_star
 from feedmart.operators.identity import dense_identity
 from feedmart.operators.latest import newest_per_key
 from feedmart.plans import latest, quality, reports, star
+from feedmart.plans.clustered import ClusteredWarehouse
 from feedmart.plans.star import INSTANT_SQL
 from feedmart.plans.warehouse import DIMENSIONS, FACTS, Warehouse
 from feedmart.session import run_dir, use_utc
@@ -75,6 +76,17 @@ def load_warehouse(spark: SparkSession, root: str, warehouse: str | None = None)
     return wh.counts()
 
 
+def cluster_warehouse(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Load the star into tables stored in matching parts by entity key: all snapshots but each raw table's
+    newest one, then these as a later load. Returns each table's rows, keys, and keys in several parts."""
+    raw = _raw(spark, root)
+    wh = ClusteredWarehouse(spark, warehouse or run_dir(spark, "clustered")).create()
+    newest = {name: rows.select(F.max("batch_id")).scalar() for name, rows in raw.items()}
+    load_snapshots(spark, wh, {name: rows.where(F.col("batch_id") < newest[name]) for name, rows in raw.items()})
+    load_snapshots(spark, wh, {name: _newest_snapshot(rows) for name, rows in raw.items()})
+    return wh.parts_of_keys()
+
+
 def load_written_star(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Load the Parquet folders of a written star into typed tables, dimensions before facts.
 

@@ -1,13 +1,16 @@
 """Physical plan properties: no Python in batch plans, calendar broadcast, pruned scans,
 co-located joins of bucketed tables."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from feedmart.jobs import reports as report_jobs
 from feedmart.jobs import star as star_jobs
+from feedmart.jobs import warehouse as warehouse_jobs
 from feedmart.plans import star
-from feedmart.plans.warehouse import cluster_table
+from feedmart.plans.clustered import CLUSTER_WAREHOUSE_SQL, ClusteredWarehouse
 from feedmart.sources import FeedTables, landing
+from tests.oracle import assert_rows_match, duck
 
 
 def plan_of(df) -> str:
@@ -42,23 +45,38 @@ def test_fact_scan_reads_only_needed_columns(spark, sf0001):
     assert "ReadSchema: struct<post_id:string,score:int,upvote_ratio:double,num_comments:int,created_utc:double>" in plan
 
 
-def test_bucketed_tables_join_without_exchange(spark, sf0001, tmp_path):
-    raw = FeedTables(spark, sf0001).raw_posts()
-    spark.sql("CREATE NAMESPACE IF NOT EXISTS clustered")
-    cluster_table(star.engagement_fact(raw), "clustered.facts", "content_key", 4, "date_key", str(tmp_path / "f"))
-    cluster_table(star.content_dim(raw), "clustered.dims", "content_key", 4, None, str(tmp_path / "d"))
+def test_clustered_tables_join_without_exchange(spark, sf0001, tmp_path):
+    """The later load that the job ends with, and a further one, keep parts, order and counts."""
+    counts = sorted(warehouse_jobs.cluster_warehouse(spark, sf0001, str(tmp_path / "wh")).collect())
+    assert_rows_match(counts, duck(sf0001).execute(CLUSTER_WAREHOUSE_SQL).fetchall())
+    wh = ClusteredWarehouse(spark, str(tmp_path / "wh")).create()
+    tables = FeedTables(spark, sf0001)
+    raw = {"raw_posts": tables.raw_posts(), "raw_articles": tables.raw_articles(), "raw_coins": tables.raw_coins()}
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        joined = spark.table("clustered.facts").join(spark.table("clustered.dims"), "content_key")
-        plan = joined._jdf.queryExecution().executedPlan().toString()
-        assert "SortMergeJoin" in plan
-        assert "Exchange" not in plan
-        assert joined.count() == star.engagement_fact(raw).join(star.content_dim(raw), "content_key").count()
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-        spark.sql("DROP TABLE clustered.facts")
-        spark.sql("DROP TABLE clustered.dims")
+    for _ in range(2):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        try:
+            for fact, dim, key in (("engagement_fact", "content_dim", "content_key"), ("news_fact", "news_dim", "article_key")):
+                joined = wh.read(f"fact.{fact}").join(wh.read(f"dim.{dim}"), key)
+                plan = plan_of(joined)
+                assert "SortMergeJoin" in plan
+                assert "Exchange" not in plan
+                assert joined.count() == star_job(fact)(raw, key).join(star_job(dim)(raw, key), key).count()
+        finally:
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+        for file in (tmp_path / "wh" / "fact").glob("*/*/*.parquet"):
+            dates = [d or 0 for d in pq.ParquetFile(file).read(columns=["date_key"]).column(0).to_pylist()]
+            assert dates == sorted(dates)
+        snapshot = raw["raw_posts"].select("batch_id").first()[0]
+        warehouse_jobs.load_snapshots(spark, wh, {name: rows.where(rows["batch_id"] <= snapshot) for name, rows in raw.items()})
+        assert sorted(wh.parts_of_keys().collect()) == counts
+        ids = wh.read("fact.engagement_fact").select("engagement_id")
+        assert ids.count() == ids.distinct().count()
+
+
+def star_job(name):
+    source = {"engagement_fact": "raw_posts", "content_dim": "raw_posts", "news_fact": "raw_articles", "news_dim": "raw_articles"}[name]
+    return lambda raw, key: getattr(star, name)(raw[source]).select(key)
 
 
 def test_evolve_schema_fills_absent_fields(spark):
