@@ -2,8 +2,8 @@
 
 Texts are encoded once into blocks: a sorted list of word hashes and, per word, its place in that list.
 Each block asks the model about its distinct n-grams only. An n-gram is a 64-bit code whose upper part
-stands for its context and whose lower part for the word in that context; single words have the context
-`ROOT`. Codes are dealt to shards by their lower part, so the successors of a frequent context are spread
+stands for its context and whose lower part for the word in that context; a single word's code is its
+whole hash. Codes are dealt to shards by their lower part, so the successors of a frequent context are spread
 over all shards. A shard adds up the training counts of all blocks in a trie, answers every block by
 successor search inside the context, and sends counts back in quantised form. Probabilities are smoothed
 with the base distribution of single words: p(w | v) = (c(v w) + strength * p(w)) / (c(v) + strength).
@@ -28,8 +28,8 @@ END = np.uint64(0x5851F42D4C957F2D)
 CONTEXT_BITS = 24
 LOWER_BITS = np.uint64(64 - CONTEXT_BITS)
 LOWER = np.uint64((1 << (64 - CONTEXT_BITS)) - 1)
-ROOT = np.uint64(0)
-#: Counts up to this are exact; above, 1/16 of a power of two apart.
+#: Counts up to this are exact; above, they are rounded down to steps of 1/16 of a power of two, so that no
+#: word pair counts more often than its first word.
 EXACT = 128
 
 
@@ -40,7 +40,7 @@ def codes(context: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 def quantise(counts: np.ndarray) -> np.ndarray:
     large = np.maximum(counts, EXACT)
-    return np.where(counts < EXACT, counts, EXACT + np.round(16 * np.log2(large / EXACT))).astype(np.uint16)
+    return np.where(counts < EXACT, counts, EXACT + np.floor(16 * np.log2(large / EXACT))).astype(np.uint16)
 
 
 def restore(found: np.ndarray) -> np.ndarray:
@@ -142,7 +142,7 @@ def _grams(row: dict) -> tuple[np.ndarray, ...]:
     before[:1] = end
     pairs, pair_at = np.unique(before * len(vocabulary) + places, return_inverse=True)
     context, word = np.divmod(pairs, len(vocabulary))
-    single = codes(np.full(len(vocabulary), ROOT), vocabulary)
+    single = vocabulary
     double = codes(vocabulary[context], vocabulary[word])
     order = np.argsort(np.concatenate((single, double)))
     rank = np.empty_like(order)
