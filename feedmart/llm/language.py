@@ -6,17 +6,19 @@ longest of its character n-grams that training has seen, from `LONGEST` characte
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import regex
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-WORD = re.compile(r"[^\W\d_]+")
+from feedmart.session import written
+
+WORD = regex.compile(r"\p{L}+")
 LONGEST = 5
 #: Unseen words whose scores a task remembers before it starts afresh.
 REMEMBERED = 500_000
@@ -61,19 +63,21 @@ class WordModel:
         return np.zeros(len(self.languages), np.float32)
 
 
-def learn(docs: DataFrame, text: str = "text", lang: str = "lang", sample: int = 20_000, vocabulary: int = 40_000) -> WordModel:
+def learn(docs: DataFrame, text: str = "text", lang: str = "lang", sample: int = 6_000, vocabulary: int = 15_000) -> WordModel:
     """Count words per language in labelled texts.
 
-    The fit takes about `sample` whole texts, drawn by a hash of the text, and keeps the `vocabulary`
-    most frequent words; both bound the model whatever the size of the corpus."""
+    The fit takes about `sample` whole texts of each language, drawn by a hash of the text, and keeps the
+    `vocabulary` most frequent words of each; both bound the model whatever the size of the corpus, and rare
+    languages learn as well as frequent ones."""
     known = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(text).alias("t_"), F.col(lang).alias("l_"))
-    share = sample / max(1, known.count())
-    if share < 1:
-        known = known.where(F.pmod(F.xxhash64("t_"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sizes = known.groupBy("l_").agg(F.count(F.lit(1)).alias("texts"))
+    drawn = F.pmod(F.xxhash64("t_"), F.lit(1 << 40)) * F.col("texts") < F.lit(float(sample)) * (1 << 40)
+    known = known.join(F.broadcast(sizes), "l_").where(drawn)
     words = known.select("l_", F.explode(F.split(F.lower("t_"), r"[^\p{L}]+")).alias("w_")).where("w_ <> ''")
-    counts = words.groupBy("l_", "w_").agg(F.count(F.lit(1)).alias("n"))
-    top = counts.groupBy("w_").agg(F.sum("n").alias("all_"), F.collect_list(F.struct("l_", "n")).alias("by")).orderBy(F.desc("all_"), "w_").limit(vocabulary)
-    return WordModel([(x["l_"], row["w_"], x["n"]) for row in top.collect() for x in row["by"]])
+    counts = written(words.groupBy("l_", "w_").agg(F.count(F.lit(1)).alias("n")), "word-counts")
+    turn = F.row_number().over(Window.partitionBy("l_").orderBy(F.desc("n"), "w_"))
+    kept = counts.withColumn("turn_", turn).where(F.col("turn_") <= vocabulary).select("w_").distinct()
+    return WordModel([tuple(row) for row in counts.join(kept, "w_", "left_semi").select("l_", "w_", "n").collect()])
 
 
 def identify(docs: DataFrame, model: WordModel, key: str = "doc_id", text: str = "text") -> DataFrame:

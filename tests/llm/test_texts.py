@@ -196,3 +196,18 @@ def test_languages_of_odd_texts(spark):
     assert all(0 <= s <= 1 for _, s in found.values())
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert language.identify(docs, language.learn(docs)).count() == 0
+
+
+def test_scores_are_log_probabilities(spark):
+    """Also where one word almost always follows another."""
+    scored = ngram_lm.score_texts(rows(spark, ["a b"] * 2489 + ["b"]), F.lit(False)).collect()
+    assert all(r.score < 0 and r.base_score < 0 for r in scored)
+
+
+def test_languages_of_signs_and_of_rare_labels(spark):
+    """Made-up words; one language has 1 in 500 of the texts."""
+    texts = [("kala mono pulu " * 5, "aa")] * 998 + [("zret vrit krzt " * 5, "bb")] * 2
+    docs = spark.createDataFrame([(i, f"{t}{i}", lang) for i, (t, lang) in enumerate(texts)], "doc_id long, text string, lang string")
+    model = language.learn(docs, sample=50, vocabulary=4)
+    asked = spark.createDataFrame([(0, "½ ² ①"), (1, "krzt vrit"), (2, "mono kala"), (3, None)], "doc_id long, text string")
+    assert [r.lang_pred for r in language.identify(asked, model).orderBy("doc_id").collect()] == ["und", "bb", "aa", "und"]
