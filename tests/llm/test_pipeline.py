@@ -1,5 +1,7 @@
 """The corpus pipeline stage by stage, and as a whole."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from feedmart.session import written
 
@@ -26,3 +28,18 @@ def test_whole_run_and_empty_documents(spark, sf0001):
     for _, stage in corpus_pipeline.STAGES:
         docs = written(stage(spark, docs, sf0001), "stage")
         assert docs.count() == 0
+
+
+def test_other_columns_pass_through(spark, sf0001):
+    """Columns with the names that stages use themselves, and a document without a doc_id that holds a benchmark item."""
+    item = spark.read.parquet(f"{sf0001}/benchmark.parquet").first().text
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    docs = docs.union(docs.limit(1).withColumn("doc_id", F.lit(None).cast("long")).withColumn("text", F.lit(f"Read this first. {item} And this last.")))
+    for name in ("n_words", "entities", "size", "score", "row_", "class", "kept", "target", "copies", "text_", "name_"):
+        docs = docs.withColumn(name, F.col("doc_id").cast("string"))
+    for name, stage in corpus_pipeline.STAGES:
+        docs = written(stage(spark, docs, sf0001), "stage")
+        assert docs.where("doc_id is not null and n_words <> doc_id").isEmpty(), name
+        if name == "benchmark decontamination":
+            assert docs.where("doc_id is null").isEmpty()
+    assert docs.count() > 50
