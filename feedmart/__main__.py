@@ -3,7 +3,9 @@
     python -m feedmart <job> <tables folder> [output]
 
 ``<job>`` is a job name such as ``reddit_engagement_summary`` or ``load_warehouse``; the result is
-shown, or written as Parquet to ``output`` when given (a new folder; nothing is overwritten).
+shown, or written as Parquet to ``output`` when given (a new folder; nothing is overwritten). Jobs that
+load a warehouse take its folder as ``--warehouse``: ``load_landed <landed snapshots> --warehouse <folder>``
+loads what has landed since its last run.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ MODULES = (
     "ingest",
     "warehouse",
     "graphs",
+    "models",
 )
 
 
@@ -44,9 +47,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job")
     parser.add_argument("tables", help="folder holding <table>.parquet datasets")
     parser.add_argument("output", nargs="?", help="write the result here as Parquet")
+    parser.add_argument("--warehouse", help="folder of the warehouse to load, for jobs that load one")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"feedmart-{args.job}").getOrCreate()
-    result = find_job(args.job)(spark, args.tables)
+    result = find_job(args.job)(spark, args.tables, **({"warehouse": args.warehouse} if args.warehouse else {}))
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

@@ -19,6 +19,7 @@ from feedmart.plans.warehouse import DIMENSIONS, FACTS, Warehouse
 from feedmart.session import run_dir, use_utc
 from feedmart.sources import FeedTables, landing, responses
 from feedmart.sources.storage import current_version, new_version
+from feedmart.streaming.jobs import incremental_load
 
 log = logging.getLogger(__name__)
 
@@ -76,6 +77,12 @@ def load_warehouse(spark: SparkSession, root: str, warehouse: str | None = None)
     return wh.counts()
 
 
+def load_landed(spark: SparkSession, landed: str, warehouse: str) -> DataFrame:
+    """Apply the snapshots that landed since the last run to the warehouse, which keeps the progress, and
+    return each table's row count."""
+    return incremental_load(use_utc(spark), landed, warehouse, f"{warehouse.rstrip('/')}/progress").counts()
+
+
 def cluster_warehouse(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Load the star into tables stored in matching parts by entity key: all snapshots but each raw table's
     newest one, then these as a later load. Returns each table's rows, keys, and keys in several parts."""

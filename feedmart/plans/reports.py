@@ -255,13 +255,10 @@ def crypto_market_trends(
 
 
 # Reference SQL (DuckDB) of each report, straight from the star tables.
-# The three calendar reports as SQL that both engines read, over tables with the given name prefixes.
-def calendar_report_sql(fact: str = "", dim: str = "") -> dict[str, str]:
-    """Observations per key and day times the dimension rows of that key, then the calendar."""
-    calendar = f"JOIN {dim}date_dim USING (date_key)"
-    return {
-        "reddit_engagement_summary": f"""
-SELECT subreddit, year, month, CAST(sum(seen * versions) AS BIGINT) AS post_count,
+def posts_by_calendar_sql(parts: str, fact: str = "", dim: str = "") -> str:
+    """Engagement per community and the given columns of the calendar."""
+    return f"""
+SELECT subreddit, {parts}, CAST(sum(seen * versions) AS BIGINT) AS post_count,
        sum(score * versions) / nullif(sum(scored * versions), 0) AS avg_engagement,
        CAST(sum(votes * versions) AS BIGINT) AS total_upvotes,
        CAST(sum(replies * versions) AS DOUBLE) / nullif(sum(replied * versions), 0) AS avg_comments
@@ -271,8 +268,16 @@ FROM (SELECT content_key, date_key, count(*) AS seen, sum(engagement_score) AS s
       FROM {fact}engagement_fact GROUP BY content_key, date_key) AS days
 JOIN (SELECT content_key, subreddit, count(*) AS versions
       FROM {dim}content_dim GROUP BY content_key, subreddit) AS posts USING (content_key)
-{calendar}
-GROUP BY subreddit, year, month""",
+JOIN {dim}date_dim USING (date_key)
+GROUP BY subreddit, {parts}"""
+
+
+# The three calendar reports as SQL that both engines read, over tables with the given name prefixes.
+def calendar_report_sql(fact: str = "", dim: str = "") -> dict[str, str]:
+    """Observations per key and day times the dimension rows of that key, then the calendar."""
+    calendar = f"JOIN {dim}date_dim USING (date_key)"
+    return {
+        "reddit_engagement_summary": posts_by_calendar_sql("year, month", fact, dim),
         "crypto_daily_performance": f"""
 SELECT name, symbol, full_date, current_price, market_cap, price_change_percentage_24h
 FROM {dim}crypto_dim JOIN {fact}crypto_price_fact USING (crypto_key) {calendar}
@@ -310,27 +315,16 @@ JOIN crypto_dim USING (crypto_key) WHERE day_rank = 1
 ORDER BY market_cap DESC NULLS LAST, 1 NULLS LAST, 2 NULLS LAST, 3 NULLS LAST LIMIT {MARKET_TRENDS_ROWS}
 """
 
-WEEKEND_ENGAGEMENT_SQL = STAR_TABLES_SQL + """
-SELECT cd.subreddit, dd.is_weekend, count(*)::BIGINT AS post_count,
-       avg(ef.engagement_score) AS avg_engagement
-FROM engagement_fact ef
-JOIN content_dim cd ON ef.content_key = cd.content_key
-JOIN date_dim dd ON ef.date_key = dd.date_key
-GROUP BY cd.subreddit, dd.is_weekend
+WEEKEND_ENGAGEMENT_SQL = STAR_TABLES_SQL + f"""
+SELECT subreddit, is_weekend, post_count, avg_engagement FROM ({posts_by_calendar_sql("is_weekend")})
 """
 
-SUBREDDIT_MONTHLY_GROWTH_SQL = STAR_TABLES_SQL + """,
-summary AS (
-  SELECT cd.subreddit, dd.year, dd.month, count(*)::BIGINT AS post_count
-  FROM engagement_fact ef
-  JOIN content_dim cd ON ef.content_key = cd.content_key
-  JOIN date_dim dd ON ef.date_key = dd.date_key
-  GROUP BY cd.subreddit, dd.year, dd.month)
-SELECT c.subreddit, c.year, c.month, c.post_count, p.post_count AS prev_post_count,
-       100.0 * (c.post_count - p.post_count) / p.post_count AS growth_pct
-FROM summary c
-LEFT JOIN summary p ON c.subreddit IS NOT DISTINCT FROM p.subreddit
-  AND c.year * 12 + c.month - 1 = p.year * 12 + p.month
+SUBREDDIT_MONTHLY_GROWTH_SQL = STAR_TABLES_SQL + f"""
+SELECT subreddit, year, month, post_count, before::BIGINT AS prev_post_count,
+       100.0 * (post_count - before) / before AS growth_pct
+FROM (SELECT *, sum(post_count) OVER (PARTITION BY subreddit ORDER BY 12 * year + month
+                                      RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING) AS before
+      FROM ({posts_by_calendar_sql("year, month")}))
 """
 
 CROSS_FEED_DAILY_DIGEST_SQL = STAR_TABLES_SQL + f""",

@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from feedmart.__main__ import main as command_line
 from feedmart.operators.graph import connected_components, linked_components
 from feedmart.plans.reports import engagement_by_post_day
 from feedmart.plans.warehouse import Warehouse
@@ -90,3 +91,12 @@ def test_facts_are_reduced_before_they_are_shuffled(spark):
     plan = engagement_by_post_day(facts)._jdf.queryExecution().executedPlan().toString()
     first = plan.index("Exchange")
     assert "partial_count" in plan[first:]
+
+
+def test_landed_snapshots_are_loaded_from_the_command_line(spark, tmp_path, capsys):
+    for feed in ("news", "crypto"):
+        (tmp_path / "landed" / feed).mkdir(parents=True)
+    for day in (2, 3):
+        land(tmp_path / "landed", f"2024010{day}_000000", "one.json", ["a", "b"])
+        command_line(["load_landed", str(tmp_path / "landed"), "--warehouse", str(tmp_path / "warehouse")])
+        assert f"|fact.engagement_fact  |{2 * day - 2}" in capsys.readouterr().out
