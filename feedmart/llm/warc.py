@@ -8,9 +8,13 @@ rebuilt by joining the two, and its bytes are checked against the digest it was
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmart.session import written
+
 CRLF = "\r\n"
 HTTP_HEADER = "HTTP/1.1 200 OK" + CRLF + "Content-Type: text/html; charset=utf-8" + CRLF + CRLF
 
@@ -21,9 +25,11 @@ def base32(hex_digest: Column) -> Column:
     return F.translate(F.concat(*groups), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
-def _header(record_type: Column, number: Column, url: Column, digest: Column, size: Column, first: Column, date: str) -> Column:
+def _header(
+    archive: str, record_type: Column, number: Column, url: Column, digest: Column, size: Column, first: Column, date: str
+) -> Column:
     def urn(of: Column) -> Column:
-        h = F.md5(of.cast("string"))
+        h = F.md5(F.concat(F.lit(archive), of.cast("string")))
         parts = [F.substr(h, F.lit(a), F.lit(n)) for a, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]
         return F.concat(F.lit("<urn:uuid:"), F.concat_ws("-", *parts), F.lit(">"))
 
@@ -58,7 +64,8 @@ def write_archive(
     Of records with equal payloads of at least `min_revisit_bytes`, the one with the smallest key is
     the response and the others revisit it; smaller payloads always make responses. A null payload is
     empty, a null key comes last, and of repeated rows one is the response. Equal payloads are reduced
-    before they are shuffled, so one that many pages share crosses the network once per task."""
+    before they are shuffled, so one that many pages share crosses the network once per task. Record ids
+    are unique among all archives."""
     spark = pages.sparkSession
     body = F.coalesce(pages[payload].cast("binary"), F.lit(b""))
     rows = pages.select(pages[key].alias("page_id"), pages[url].cast("string").alias("url"), body.alias("payload"))
@@ -74,12 +81,10 @@ def write_archive(
     records = fetched.join(first, "content_id")
     revisit = (F.col("number") != F.col("first.number")) & (F.col("size") >= min_revisit_bytes)
     kind = F.when(revisit, "revisit").otherwise("response")
-    records.select(
-        "page_id",
-        "content_id",
-        F.when(revisit, F.col("first.page_id")).alias("refers_to"),
-        _header(kind, F.col("number"), F.coalesce("url", F.lit("urn:unknown")), F.col("digest"), F.col("size"), F.col("first.number"), date).alias("header"),
-    ).write.option("compression", "zstd").parquet(f"{folder}/headers")
+    url_ = F.coalesce("url", F.lit("urn:unknown"))
+    header = _header(uuid.uuid4().hex, kind, F.col("number"), url_, F.col("digest"), F.col("size"), F.col("first.number"), date)
+    own = F.when(~revisit, F.col("content_id"))
+    records.select("page_id", own.alias("content_id"), header.alias("header")).write.option("compression", "zstd").parquet(f"{folder}/headers")
 
 
 def _verified(payloads: DataFrame) -> DataFrame:
@@ -90,10 +95,10 @@ def _verified(payloads: DataFrame) -> DataFrame:
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild every record: `page_id` and `record`, its bytes as WARC defines them. Fails on damage."""
-    headers = spark.read.parquet(f"{folder}/headers")
-    joined = headers.join(_verified(spark.read.parquet(f"{folder}/payloads")), "content_id")
-    block = F.when(F.col("header").contains("WARC-Type: revisit"), F.lit(b"")).otherwise(F.col("payload"))
-    return joined.select("page_id", F.concat(F.col("header").cast("binary"), block).alias("record"))
+    headers = spark.read.parquet(f"{folder}/headers").withColumn("header", F.col("header").cast("binary"))
+    whole = headers.join(_verified(spark.read.parquet(f"{folder}/payloads")), "content_id")
+    revisits = headers.where(F.col("content_id").isNull())
+    return whole.select("page_id", F.concat("header", "payload").alias("record")).unionByName(revisits.select("page_id", F.col("header").alias("record")))
 
 
 def export_warc(spark: SparkSession, archive: str, folder: str) -> None:
@@ -102,20 +107,40 @@ def export_warc(spark: SparkSession, archive: str, folder: str) -> None:
     records.write.option("lineSep", CRLF + CRLF).text(folder)
 
 
+def _head(data: Column) -> Column:
+    """The text before the first empty line."""
+    return F.substring_index(data.cast("string"), CRLF + CRLF, 1)
+
+
+def _field(head: Column, name: str, value: str = r"\S+") -> Column:
+    found = F.regexp_extract(head, rf"(?m)^{name}: ({value})", 1)
+    return F.when(found != "", found)
+
+
 def describe_records(spark: SparkSession, folder: str) -> DataFrame:
     """Per record: `page_id`, `payload_bytes`, `payload_digest` (SHA-1 in base32), `record_type`, `refers_to`.
 
-    Sizes and digests come from the stored payloads, checked against what the header says."""
-    payloads = _verified(spark.read.parquet(f"{folder}/payloads")).select(
-        "content_id", F.length("payload").cast("long").alias("payload_bytes"), base32(F.sha1("payload")).alias("payload_digest")
+    All but the key is parsed from the rebuilt records. A revisit has the payload of the response that it
+    refers to. Fails if a payload isn't the one that a header names, or a response is missing."""
+    parsed = read_records(spark, folder).withColumn("head", _head(F.col("record")))
+    block = F.substring("record", F.octet_length("head") + 5, _field(F.col("head"), "Content-Length").cast("int"))
+    payload = F.substring(block, F.octet_length(_head(block)) + 5, F.length(block))
+    records = written(
+        parsed.select(
+            "page_id",
+            _field(F.col("head"), "WARC-Record-ID").alias("id"),
+            _field(F.col("head"), "WARC-Type").alias("record_type"),
+            _field(F.col("head"), "WARC-Refers-To").alias("refers_id"),
+            _field(F.col("head"), "WARC-Payload-Digest", r"sha1:\w+").alias("told"),
+            F.length(payload).cast("long").alias("payload_bytes"),
+            base32(F.sha1(payload)).alias("payload_digest"),
+        ),
+        "records",
     )
-    headers = spark.read.parquet(f"{folder}/headers")
-    told = F.regexp_extract("header", r"WARC-Payload-Digest: sha1:(\w+)", 1)
     wrong = F.raise_error(F.lit("a header names another payload digest")).cast("string")
-    return headers.join(payloads, "content_id").select(
-        "page_id",
-        "payload_bytes",
-        F.when(told == F.col("payload_digest"), F.col("payload_digest")).otherwise(wrong).alias("payload_digest"),
-        F.regexp_extract("header", r"WARC-Type: (\w+)", 1).alias("record_type"),
-        "refers_to",
-    )
+    digest = F.when(F.col("told") == F.concat(F.lit("sha1:"), "payload_digest"), F.col("payload_digest")).otherwise(wrong)
+    responses = records.where("record_type = 'response'")
+    first = responses.select(F.col("id").alias("refers_id"), F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")
+    revisits = records.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest").join(first, "refers_id", "left")
+    both = responses.withColumn("refers_to", F.lit(None).cast(records.schema["page_id"].dataType)).unionByName(revisits)
+    return both.select("page_id", "payload_bytes", digest.alias("payload_digest"), "record_type", "refers_to")
