@@ -2,7 +2,7 @@
 
 The items, cut into segments of at most `CELL` words, are the indexed documents; every passage of two
 cells of every text is a query. Term weights are divided by the segment's own total, so a score is the
-share of the segment that a passage holds. The largest weight of each term, over all segments and per
+share of the segment that a passage holds; how rare a term is counts over all items. The largest weight of each term, over all segments and per
 block of segments, bounds what a passage can reach; most passages and blocks are left out by these
 bounds alone, and only the rest are scored. Each hit is then verified by shared word sequences.
 """
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from feedmart.llm.words import LOWER, hash_all, pieces, text_bytes, windows, word_spans
+from feedmart.session import written
 
 CELL = 48
 BLOCKS = 16
@@ -40,25 +41,49 @@ def held(part: np.ndarray, words: np.ndarray, size: int) -> float | None:
     return float(np.isin(windows(part, size), windows(words, size)).mean()) if size else None
 
 
+def _split(column: pa.Array) -> list[np.ndarray]:
+    words, firsts = _words(column)
+    return [words[a:b] for a, b in zip(firsts, firsts[1:])]
+
+
+def _segments(questions: list[np.ndarray]) -> list[tuple[int, np.ndarray]]:
+    """The cells of each question, with its number."""
+    return [(i, q[a : a + CELL]) for i, q in enumerate(questions) for a in range(0, len(q), CELL)]
+
+
+def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Segments per term of each block of items; under the term 0, all segments and their words."""
+    for batch in batches:
+        blocks = batch.column("block_").to_numpy()
+        cells = _segments(_split(batch.column("q_")))
+        for block in np.unique(blocks):
+            own = [c for i, c in cells if blocks[i] == block]
+            terms, counts = np.unique(np.concatenate([np.unique(c) for c in own] or [np.empty(0, np.uint64)]), return_counts=True)
+            terms, counts = np.append(terms, np.uint64(0)).view(np.int64), np.append(counts, len(own))
+            words = np.append(np.zeros(len(terms) - 1, np.int64), sum(map(len, own)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(terms), block, np.int64)), pa.array(terms), pa.array(counts), pa.array(words)], ["block_", "term", "n", "words"]
+            )
+
+
 class ItemIndex:
-    """Inverted index of one block of items, with term maxima per block of segments."""
-
-    def __init__(self, questions: pa.Array, answers: pa.Array):
-        words, firsts = _words(questions)
-        self.questions = [words[a:b] for a, b in zip(firsts, firsts[1:])]
-        words, firsts = _words(answers)
-        self.answers = [words[a:b] for a, b in zip(firsts, firsts[1:])]
-        segments = [(i, q[a : a + CELL]) for i, q in enumerate(self.questions) for a in range(0, len(q), CELL)]
+    """Inverted index of one block of items, with term maxima per block of segments.
+
+    `terms` are the block's sorted terms and `df` the segments of all items that hold each; `total` and
+    `mean` are the number of all segments and their mean length."""
+
+    def __init__(self, questions: pa.Array, answers: pa.Array, terms: np.ndarray, df: np.ndarray, total: int, mean: float):
+        self.questions, self.answers = _split(questions), _split(answers)
+        segments = _segments(self.questions)
         self.item = np.array([i for i, _ in segments], np.int64)
         lengths = np.array([len(s) for _, s in segments], float)
         owner = np.repeat(np.arange(len(segments)), lengths.astype(int))
         flat = np.concatenate([s for _, s in segments]) if segments else np.empty(0, np.uint64)
-        self.terms, at = np.unique(flat, return_inverse=True)
+        self.terms, at = terms, np.searchsorted(terms, flat)
         pairs, tf = np.unique(at * max(1, len(segments)) + owner, return_counts=True)
         term, segment = np.divmod(pairs, max(1, len(segments)))
-        df = np.bincount(term, minlength=len(self.terms))
-        idf = np.log(1 + (len(segments) - df + 0.5) / (df + 0.5))
-        norm = K1 * (1 - B + B * lengths / max(1.0, lengths.mean() if len(lengths) else 1.0))
+        idf = np.log(1 + (total - df + 0.5) / (df + 0.5))
+        norm = K1 * (1 - B + B * lengths / max(1.0, mean))
         weight = idf[term] * tf * (K1 + 1) / (tf + norm[segment])
         weight /= np.bincount(segment, weight, len(segments))[segment]
         # Segments of like largest weight share a block, so that short ones don't keep all blocks open.
@@ -127,8 +152,8 @@ def find_leaks(
 
     A pair counts when a passage scores at least `least` for a segment of the item, and the text holds
     at least the share `overlap` of the question's 5-word sequences and, if there is an answer, of its
-    3-word sequences. Items are indexed in blocks of about `block_bytes` of text, each sent to all
-    tasks, so that any number of items can be searched. Null and empty texts and items match nothing;
+    3-word sequences. Items are indexed in blocks of about `block_bytes` of text. One block at a time is
+    sent to all tasks, and its pairs are written, so that any number of items can be searched. Null and empty texts and items match nothing;
     repeated rows and items are found each, pairs of equal keys once per row."""
     spark = docs.sparkSession
     answers = F.col(answer) if answer else F.lit(None)
@@ -138,11 +163,21 @@ def find_leaks(
     names = (key, item_key, "score", "question_overlap", "answer_overlap")
     schema = StructType([docs.schema[key], items.schema[item_key], *[StructField(n, DoubleType()) for n in names[2:]]])
     texts = docs.select(docs[key], docs[text].alias("text_"))
+    known = known.withColumn("block_", F.pmod(F.xxhash64("q_"), F.lit(blocks)))
+    counted = known.select("block_", "q_").mapInArrow(_term_counts, "block_ long, term long, n long, words long")
+    counted = written(counted.groupBy("block_", "term").agg(F.sum("n").alias("n"), F.sum("words").alias("words")), "item-terms")
+    everywhere = counted.groupBy("term").agg(F.sum("n").alias("df"), F.sum("words").alias("words"))
+    sizes = everywhere.where("term = 0").first()
+    total, mean = (sizes.df, sizes.words / max(1, sizes.df)) if sizes else (0, 0.0)
+    terms = written(counted.where("term <> 0").select("block_", "term").join(everywhere, "term").select("block_", "term", "df"), "item-terms")
     found = None
     for i in range(blocks):
-        table = known.where(F.pmod(F.xxhash64("q_"), F.lit(blocks)) == i).toArrow().combine_chunks()
+        table = known.where(F.col("block_") == i).toArrow().combine_chunks()
         columns = [table[c].combine_chunks() for c in (item_key, "q_", "a_")]
-        shared = spark.sparkContext.broadcast((columns[0], ItemIndex(columns[1], columns[2])))
+        own = terms.where(F.col("block_") == i).toArrow()
+        names_, df = own["term"].to_numpy().view(np.uint64), own["df"].to_numpy()
+        order = np.argsort(names_)
+        shared = spark.sparkContext.broadcast((columns[0], ItemIndex(columns[1], columns[2], names_[order], df[order], total, mean)))
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             keys, index = shared.value
@@ -169,6 +204,7 @@ def find_leaks(
                         list(names),
                     )
 
-        part = texts.mapInArrow(run, schema)
+        part = written(texts.mapInArrow(run, schema), "leaks")
+        shared.unpersist()
         found = part if found is None else found.unionByName(part)
     return found
