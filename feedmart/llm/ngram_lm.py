@@ -1,12 +1,13 @@
 """A bigram language model in Elias-Fano tries, trained and queried over the whole corpus.
 
 Texts are encoded once into blocks: a sorted list of word hashes and, per word, its place in that list.
-Each block asks the model about its distinct n-grams only. An n-gram is a 64-bit code whose upper part
-stands for its context and whose lower part for the word in that context; a single word's code is its
-whole hash. Codes are dealt to shards by their lower part, so the successors of a frequent context are spread
-over all shards. A shard adds up the training counts of all blocks in a trie, answers every block by
-successor search inside the context, and sends counts back in quantised form. Probabilities are smoothed
-with the base distribution of single words: p(w | v) = (c(v w) + strength * p(w)) / (c(v) + strength).
+Blocks first learn how often their words occur in all training texts. Then each block asks about its
+distinct word pairs. A pair is a 64-bit code whose upper part stands for its context and whose lower part
+for the word in that context. Codes are dealt to shards by their lower part, so the successors of a
+frequent context are spread over all shards. A shard stores the quantised smoothed probabilities of all
+pairs seen in training in a trie, and answers every block by successor search inside the context.
+Probabilities are smoothed with the base distribution of single words:
+p(w | v) = (c(v w) + strength * p(w)) / (c(v) + strength). A block works out those of unseen pairs itself.
 """
 
 from __future__ import annotations
@@ -28,9 +29,8 @@ END = np.uint64(0x5851F42D4C957F2D)
 CONTEXT_BITS = 24
 LOWER_BITS = np.uint64(64 - CONTEXT_BITS)
 LOWER = np.uint64((1 << (64 - CONTEXT_BITS)) - 1)
-#: Counts up to this are exact; above, they are rounded down to steps of 1/16 of a power of two, so that no
-#: word pair counts more often than its first word.
-EXACT = 128
+#: Steps of a stored log10 probability. They are rounded down, so no probability exceeds 1.
+STEPS = 1 << 26
 
 
 def codes(context: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -38,13 +38,32 @@ def codes(context: np.ndarray, words: np.ndarray) -> np.ndarray:
     return (mix(context) >> LOWER_BITS << LOWER_BITS) | (mix(words + mix(context ^ END)) & LOWER)
 
 
-def quantise(counts: np.ndarray) -> np.ndarray:
-    large = np.maximum(counts, EXACT)
-    return np.where(counts < EXACT, counts, EXACT + np.floor(16 * np.log2(large / EXACT))).astype(np.uint16)
+def quantise(probabilities: np.ndarray) -> np.ndarray:
+    """Probabilities as positive integers, down to about 1e-63."""
+    return (1 + np.ceil(-np.log10(np.minimum(probabilities, 1.0)) * STEPS)).clip(1, 2**32 - 1).astype(np.uint32)
 
 
 def restore(found: np.ndarray) -> np.ndarray:
-    return np.where(found < EXACT, found, EXACT * 2.0 ** ((found.astype(float) - EXACT) / 16))
+    """Log10 probabilities."""
+    return (1.0 - found) / STEPS
+
+
+class Ones:
+    """A row of bits that finds its n-th one."""
+
+    def __init__(self, words: np.ndarray):
+        self.words = words
+        self.before = np.concatenate(([0], np.cumsum(np.bitwise_count(words), dtype=np.int64)))
+
+    def select(self, n: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.before, n, "right") - 1
+        rest, word, place = n - self.before[at], self.words[at], at * 64
+        for width in (32, 16, 8, 4, 2, 1):
+            lower = np.bitwise_count(word & np.uint64((1 << width) - 1))
+            up = rest >= lower
+            rest, place = rest - lower * up, place + width * up
+            word = np.where(up, word >> np.uint64(width), word)
+        return place
 
 
 class EliasFano:
@@ -52,50 +71,59 @@ class EliasFano:
 
     def __init__(self, values: np.ndarray, limit: int):
         self.size = len(values)
-        self.shift = np.uint64(max(0, (limit // max(1, self.size)).bit_length() - 1))
+        self.shift = np.uint64(min(63, max(0, (limit // max(1, self.size)).bit_length() - 1)))
+        self.mask = (np.uint64(1) << self.shift) - np.uint64(1)
         width = next(w for w in (8, 16, 32, 64) if self.shift <= w)
-        self.low = (values & ((np.uint64(1) << self.shift) - np.uint64(1))).astype(f"u{width // 8}")
+        self.low = (values & self.mask).astype(f"u{width // 8}")
         high = (values >> self.shift).astype(np.int64)
-        bits = np.zeros(int(high[-1] if self.size else 0) + self.size + 1, bool)
+        bits = np.zeros((int(high[-1] if self.size else 0) + self.size + 64) // 64 * 64, bool)
         bits[high + np.arange(self.size)] = True
-        self.bits = np.packbits(bits)
-
-    def all(self) -> np.ndarray:
-        ones = np.flatnonzero(np.unpackbits(self.bits))
-        return ((ones - np.arange(self.size)).astype(np.uint64) << self.shift) | self.low.astype(np.uint64)
+        words = np.packbits(bits, bitorder="little").view(np.uint64)
+        self.ones, self.zeros = Ones(words), Ones(~words)
+
+    def __getitem__(self, at: np.ndarray) -> np.ndarray:
+        return ((self.ones.select(at) - at).astype(np.uint64) << self.shift) | self.low[at].astype(np.uint64)
+
+    def _below(self, high: np.ndarray) -> np.ndarray:
+        """How many values have a smaller high part: the ones before the zero that ends the part below."""
+        zero = np.minimum(high, self.zeros.before[-1]) - 1
+        return np.where(zero < 0, 0, self.zeros.select(np.maximum(zero, 0)) - zero)
+
+    def find(self, values: np.ndarray, begin: np.ndarray | int = 0, end: np.ndarray | int | None = None) -> np.ndarray:
+        """The place of each value between `begin` and `end`, or -1."""
+        high, low = (values >> self.shift).astype(np.int64), (values & self.mask).astype(self.low.dtype)
+        first = np.maximum(self._below(high), begin)
+        last = stop = np.minimum(self._below(high + 1), self.size if end is None else end)
+        while (first < last).any():
+            middle = (first + last) // 2
+            less = (first < last) & (self.low[np.minimum(middle, self.size - 1)] < low)
+            first, last = np.where(less, middle + 1, first), np.where(less, last, np.minimum(middle, last))
+        inside = first < stop
+        inside[inside] = self.low[first[inside]] == low[inside]
+        return np.where(inside, first, -1)
 
 
 class Trie:
-    """Counts of n-gram codes: contexts, monotone pointers to their successors, successors, quantised counts."""
+    """Contexts, monotone pointers to their successors, successors, and a quantised value for each."""
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
+    def __init__(self, grams: np.ndarray, values: np.ndarray):
         contexts, starts = np.unique(grams >> LOWER_BITS, return_index=True)
         self.contexts = EliasFano(contexts, 1 << CONTEXT_BITS)
         self.pointers = EliasFano(np.append(starts, len(grams)).astype(np.uint64), max(1, len(grams)))
         owner = np.repeat(np.arange(len(contexts), dtype=np.uint64), np.diff(np.append(starts, len(grams))))
         #: Successors count on from one context to the next, which keeps the level sorted.
         self.successors = EliasFano((owner << LOWER_BITS) | (grams & LOWER), max(1, len(contexts)) << int(LOWER_BITS))
-        self.counts = quantise(counts)
-
-    def open(self) -> Trie:
-        """Unfold the levels for many searches."""
-        self.context_list, self.pointer_list = self.contexts.all(), self.pointers.all().astype(np.int64)
-        self.successor_list = self.successors.all()
-        return self
+        self.values = values
 
     def search(self, grams: np.ndarray) -> np.ndarray:
-        """Quantised counts of sorted codes, 0 for unseen ones."""
-        out = np.zeros(len(grams), np.uint16)
-        if not len(self.counts) or not len(grams):
-            return out
-        place = np.searchsorted(self.context_list, grams >> LOWER_BITS)
-        place[place == len(self.context_list)] = 0
-        known = self.context_list[place] == grams >> LOWER_BITS
-        wanted = (place.astype(np.uint64) << LOWER_BITS) | (grams & LOWER)
-        at = np.searchsorted(self.successor_list, wanted[known])
-        inside = at < self.pointer_list[place[known] + 1]
-        at[~inside] = 0
-        out[known] = np.where(inside & (self.successor_list[at] == wanted[known]), self.counts[at], 0)
+        """Values of codes, 0 for unseen ones."""
+        out = np.zeros(len(grams), self.values.dtype)
+        context = self.contexts.find(grams >> LOWER_BITS)
+        known = np.flatnonzero(context >= 0)
+        context = context[known]
+        begin, end = self.pointers[context].astype(np.int64), self.pointers[context + 1].astype(np.int64)
+        at = self.successors.find((context.astype(np.uint64) << LOWER_BITS) | (grams[known] & LOWER), begin, end)
+        out[known[at >= 0]] = self.values[at[at >= 0]]
         return out
 
 
@@ -132,81 +160,82 @@ def _encode(docs: DataFrame, key: str, text: str, held_out: Column) -> DataFrame
     return rows.mapInArrow(run, schema)
 
 
-def _grams(row: dict) -> tuple[np.ndarray, ...]:
-    """Of a block: the sorted distinct codes, each token's word and word pair among them, and who learns."""
-    vocabulary, places = unpack(row["vocabulary"], np.uint64), unpack(row["places"], np.uint32).astype(np.int64)
-    lengths = unpack(row["lengths"], np.int64)
-    end = int(np.searchsorted(vocabulary, END))
-    before = np.empty_like(places)
-    before[1:] = places[:-1]
-    before[:1] = end
-    pairs, pair_at = np.unique(before * len(vocabulary) + places, return_inverse=True)
-    context, word = np.divmod(pairs, len(vocabulary))
-    single = vocabulary
-    double = codes(vocabulary[context], vocabulary[word])
-    order = np.argsort(np.concatenate((single, double)))
-    rank = np.empty_like(order)
-    rank[order] = np.arange(len(order))
-    train = np.repeat(~np.array(row["held"], bool), lengths)
-    return np.concatenate((single, double))[order], rank[places], rank[len(single) + pair_at], rank[before], train, lengths
+class Block:
+    """One block of texts, unpacked."""
 
+    def __init__(self, row: dict):
+        self.vocabulary = unpack(row["vocabulary"], np.uint64)
+        self.places = unpack(row["places"], np.uint32).astype(np.int64)
+        self.lengths = unpack(row["lengths"], np.int64)
+        self.train = np.repeat(~np.array(row["held"], bool), self.lengths)
 
-def _shard(grams: np.ndarray, shards: int) -> np.ndarray:
-    return (grams & LOWER) % np.uint64(shards)
+    def pairs(self) -> None:
+        """Find the sorted codes of all word pairs, the pair of each token, and the two words of each pair."""
+        self.before = np.empty_like(self.places)
+        self.before[1:] = self.places[:-1]
+        self.before[:1] = np.searchsorted(self.vocabulary, END)
+        pairs, at = np.unique(self.before * len(self.vocabulary) + self.places, return_inverse=True)
+        context, word = np.divmod(pairs, len(self.vocabulary))
+        self.grams, first, place = np.unique(codes(self.vocabulary[context], self.vocabulary[word]), return_index=True, return_inverse=True)
+        self.pair, self.context, self.word = place[at], context[first], word[first]
 
 
-def _questions(blocks: DataFrame, shards: int) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                grams, word, pair, _, train, _ = _grams(row)
-                counts = np.bincount(word[train], minlength=len(grams)) + np.bincount(pair[train], minlength=len(grams))
-                single = np.zeros(len(grams), bool)
-                single[word] = True
-                dealt = _shard(grams, shards)
-                for s in range(shards):
-                    own = dealt == s
-                    codes_ = grams[own]
-                    yield pa.RecordBatch.from_pydict(
-                        {
-                            "shard": pa.array([s], pa.int32()),
-                            "block": pa.array([row["block"]], pa.int64()),
-                            "codes": pa.array([pack(np.diff(codes_, prepend=np.uint64(0)))], pa.binary()),
-                            "counts": pa.array([pack(counts[own].astype(np.uint32))], pa.binary()),
-                            "single": pa.array([pack(single[own].view(np.uint8))], pa.binary()),
-                        }
-                    )
-
-    return blocks.mapInArrow(run, "shard int, block long, codes binary, counts binary, single binary")
-
-
-def _answer(asked: pa.Table) -> pa.Table:
-    """Build one shard's trie from the training counts of all blocks, and search it for each block."""
-    codes_ = [np.cumsum(unpack(c.as_py(), np.uint64), dtype=np.uint64) for c in asked["codes"]]
-    counts = [unpack(c.as_py(), np.uint32) for c in asked["counts"]]
-    single = [unpack(c.as_py(), np.uint8).view(bool) for c in asked["single"]]
-    seen = np.concatenate([c[n > 0] for c, n in zip(codes_, counts)])
-    grams, at = np.unique(seen, return_inverse=True)
-    totals = np.bincount(at, np.concatenate([n[n > 0] for n in counts]), len(grams)).astype(np.int64)
-    words, places = np.unique(np.concatenate([c[(n > 0) & s] for c, n, s in zip(codes_, counts, single)]), return_index=True)
-    del places
-    exact = totals[np.searchsorted(grams, words)]
-    trie = Trie(grams, totals).open()
-    replies, singles = [], []
-    for c, s in zip(codes_, single):
-        replies.append(pack(trie.search(c)))
-        known = np.searchsorted(words, c[s])
-        known[known == len(words)] = 0
-        singles.append(pack(np.where(words[known] == c[s], exact[known], 0) if len(words) else np.zeros(int(s.sum()), np.int64)))
+def _dealt(grams: np.ndarray, shards: int) -> list[tuple[int, np.ndarray]]:
+    """The shards that codes belong to, with the places of their codes in order."""
+    shard = (grams & LOWER) % np.uint64(shards)
+    order = np.argsort(shard, kind="stable")
+    names, starts = np.unique(shard[order], return_index=True)
+    return list(zip(names.tolist(), np.split(order, starts[1:])))
+
+
+def _gathered(grams: np.ndarray, shards: int, replies: list[dict], kind: type) -> np.ndarray:
+    """The replies of all shards, in the order of the codes."""
+    out, places = np.zeros(len(grams), kind), dict(_dealt(grams, shards))
+    for reply in replies:
+        out[places[reply["shard"]]] = unpack(reply["found"], kind)
+    return out
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
+def _messages(block: int, grams: np.ndarray, shards: int, **columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """A row for each shard that has codes of the block, so never more rows than codes."""
+    for shard, own in _dealt(grams, shards):
+        data = {"codes": pack(np.diff(grams[own], prepend=np.uint64(0)))} | {n: pack(c[own].astype(np.uint64)) for n, c in columns.items()}
+        yield pa.RecordBatch.from_pylist([{"shard": shard, "block": block} | data], ASKED if len(columns) == 1 else ASKED_PAIRS)
+
+
+ASKED = pa.schema([("shard", pa.int32()), ("block", pa.int64()), ("codes", pa.binary()), ("counts", pa.binary())])
+ASKED_PAIRS = ASKED.append(pa.field("contexts", pa.binary())).append(pa.field("words", pa.binary()))
+
+
+def _codes(asked: pa.Table) -> list[np.ndarray]:
+    return [np.cumsum(unpack(c.as_py(), np.uint64), dtype=np.uint64) for c in asked["codes"]]
+
+
+def _numbers(asked: pa.Table, name: str) -> np.ndarray:
+    return np.concatenate([unpack(c.as_py(), np.uint64) for c in asked[name]]).astype(np.int64)
+
+
+def _count_words(asked: pa.Table) -> pa.Table:
+    """Add up one shard's words over all blocks, and tell each block the counts of its own."""
+    codes_ = _codes(asked)
+    words, at = np.unique(np.concatenate(codes_), return_inverse=True)
+    totals = np.zeros(len(words), np.int64)
+    np.add.at(totals, at, _numbers(asked, "counts"))
+    replies = [pack(totals[part]) for part in np.split(at, np.cumsum([len(c) for c in codes_])[:-1])]
     first = np.arange(len(codes_)) == 0
     return pa.table(
         {
             "block": asked["block"],
             "shard": asked["shard"],
             "found": pa.array(replies, pa.binary()),
-            "exact": pa.array(singles, pa.binary()),
-            "tokens": pa.array(np.where(first, exact.sum(), 0), pa.int64()),
-            "words": pa.array(np.where(first, len(words), 0), pa.int64()),
+            "tokens": pa.array(np.where(first, totals.sum(), 0), pa.int64()),
+            "words": pa.array(np.where(first, (totals > 0).sum(), 0), pa.int64()),
         }
     )
 
@@ -222,42 +251,76 @@ def score_texts(
     each. An empty table gives an empty result."""
     blocks = written(_encode(docs, key, text, F.coalesce(held_out, F.lit(False))), "lm-blocks")
     shards = max(8, int(blocks.count() * shards_per_block))
-    asked = _questions(blocks, shards)
-    answers = written(
-        asked.groupBy("shard").applyInArrow(_answer, "block long, shard int, found binary, exact binary, tokens long, words long"), "lm-answers"
-    )
-    totals = answers.agg(F.sum("tokens"), F.sum("words")).first()
+
+    def ask_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            block = Block(row)
+            counts = np.bincount(block.places[block.train], minlength=len(block.vocabulary))
+            yield from _messages(row["block"], block.vocabulary, shards, counts=counts)
+
+    asked = blocks.mapInArrow(ask_words, "shard int, block long, codes binary, counts binary")
+    answer = "block long, shard int, found binary"
+    counted = written(asked.groupBy("shard").applyInArrow(_count_words, f"{answer}, tokens long, words long"), "lm-words")
+    totals = counted.agg(F.sum("tokens"), F.sum("words")).first()
     n, v = int(totals[0] or 0), int(totals[1] or 0)
+
+    def share(counts: np.ndarray) -> np.ndarray:
+        return (counts + 0.5) / (n + 0.5 * (v + 1))
+
+    def smoothed(pairs: np.ndarray | int, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+        return (pairs + strength * share(words)) / (contexts + strength)
+
+    def ask_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            block = Block(row)
+            block.pairs()
+            known = _gathered(block.vocabulary, shards, row["word_replies"], np.int64)
+            counts = np.bincount(block.pair[block.train], minlength=len(block.grams))
+            # Only pairs that the block learns from need the counts of their words.
+            contexts, words = known[block.context] * (counts > 0), known[block.word] * (counts > 0)
+            yield from _messages(row["block"], block.grams, shards, counts=counts, contexts=contexts, words=words)
+
+    def answer_pairs(asked: pa.Table) -> pa.Table:
+        """Build one shard's trie from all training texts, and search it for each block."""
+        codes_, counts = _codes(asked), _numbers(asked, "counts")
+        seen = counts > 0
+        grams, first, at = np.unique(np.concatenate(codes_)[seen], return_index=True, return_inverse=True)
+        sums = np.bincount(at, counts[seen], len(grams))
+        trie = Trie(grams, quantise(smoothed(sums, _numbers(asked, "contexts")[seen][first], _numbers(asked, "words")[seen][first])))
+        found = pa.array([pack(trie.search(c)) for c in codes_], pa.binary())
+        return pa.table({"block": asked["block"], "shard": asked["shard"], "found": found})
+
+    def replies(answers: DataFrame, name: str) -> DataFrame:
+        return answers.groupBy("block").agg(F.collect_list(F.struct("shard", "found")).alias(name))
+
+    informed = blocks.join(replies(counted, "word_replies"), "block")
+    asked = informed.drop("keys").mapInArrow(ask_pairs, "shard int, block long, codes binary, counts binary, contexts binary, words binary")
+    answers = written(asked.groupBy("shard").applyInArrow(answer_pairs, answer), "lm-pairs")
     names = ["held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
     kinds = [BooleanType(), LongType(), LongType(), LongType(), DoubleType(), DoubleType()]
     schema = StructType([docs.schema[key], *[StructField(a, b) for a, b in zip(names, kinds)]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, row in enumerate(batch.select(["held", "lengths", "vocabulary", "places", "replies"]).to_pylist()):
-                grams, word, pair, before, _, lengths = _grams(row)
-                counts, exact, dealt = np.zeros(len(grams)), np.zeros(len(grams)), _shard(grams, shards)
-                single = np.zeros(len(grams), bool)
-                single[word] = True
-                for reply in row["replies"]:
-                    own = dealt == reply["shard"]
-                    counts[own] = restore(unpack(reply["found"], np.uint16))
-                    exact[own & single] = unpack(reply["exact"], np.int64)
-                base = (exact[word] + 0.5) / (n + 0.5 * (v + 1))
-                model = (counts[pair] + strength * base) / (exact[before] + strength)
-                starts = np.concatenate(([0], np.cumsum(lengths)[:-1]))
+            for i, row in enumerate(_rows([batch.drop_columns(["keys"])])):
+                block = Block(row)
+                block.pairs()
+                known = _gathered(block.vocabulary, shards, row["word_replies"], np.int64)
+                found = _gathered(block.grams, shards, row["pair_replies"], np.uint32)
+                unseen = np.log10(smoothed(0, known[block.context], known[block.word]))
+                model = np.where(found > 0, restore(found), unseen)
+                starts = np.concatenate(([0], np.cumsum(block.lengths)[:-1]))
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("keys")[i].values,
                         batch.column("held")[i].values,
-                        pa.array(lengths),
-                        pa.array(np.add.reduceat(exact[word] > 0, starts, dtype=np.int64)),
-                        pa.array(np.full(len(lengths), n)),
-                        pa.array(np.add.reduceat(np.log10(base), starts)),
-                        pa.array(np.add.reduceat(np.log10(model), starts)),
+                        pa.array(block.lengths),
+                        pa.array(np.add.reduceat(known[block.places] > 0, starts, dtype=np.int64)),
+                        pa.array(np.full(len(block.lengths), n)),
+                        pa.array(np.add.reduceat(np.log10(share(known))[block.places], starts)),
+                        pa.array(np.add.reduceat(model[block.pair], starts)),
                     ],
                     [key, *names],
                 )
 
-    replies = answers.groupBy("block").agg(F.collect_list(F.struct("shard", "found", "exact")).alias("replies"))
-    return blocks.join(replies, "block").mapInArrow(run, schema)
+    return informed.join(replies(answers, "pair_replies"), "block").mapInArrow(run, schema)

@@ -69,17 +69,35 @@ def test_language_model_counts_and_base_scores(spark, odd, documents):
     assert (found.score <= 0).all()
 
 
-def test_trie_finds_every_count():
+def test_trie_finds_every_value():
     import numpy as np
 
     random_ = np.random.default_rng(3)
-    grams = np.unique(random_.integers(0, 2**64, 5000, np.uint64))
-    counts = random_.integers(1, 100, len(grams))
-    trie = ngram_lm.Trie(grams, counts).open()
-    assert (trie.search(grams) == counts).all()
-    others = np.setdiff1d(np.sort(grams ^ np.uint64(1)), grams)
-    assert not trie.search(others).any()
-    assert not ngram_lm.Trie(grams[:0], counts[:0]).open().search(others).any()
+    for size, mask in ((5000, 2**64 - 1), (5000, 2**42 - 1), (1, 2**64 - 1)):
+        grams = np.unique(random_.integers(0, 2**64, size, np.uint64) & np.uint64(mask))
+        values = random_.integers(1, 2**32, len(grams)).astype(np.uint32)
+        trie = ngram_lm.Trie(grams, values)
+        assert (trie.search(grams) == values).all()
+        others = np.setdiff1d(np.concatenate((grams ^ np.uint64(1), np.array([0, 2**64 - 1], np.uint64))), grams)
+        assert not trie.search(others).any()
+        assert not ngram_lm.Trie(grams[:0], values[:0]).search(others).any()
+        level = ngram_lm.EliasFano(grams, 1 << 64)
+        assert (level[np.arange(len(grams))] == grams).all()
+
+
+def test_scores_follow_their_formula(spark, odd, documents):
+    """Every score against plain counts of words and word pairs."""
+    held = [crc32(str(i).encode()) % 5 == 1 for i in documents["doc_id"]]
+    texts = [[None, *WORD.findall((t or "").translate(LOWER)), None] for t in documents["text"]]
+    single = Counter(w for ws, h in zip(texts, held) if not h for w in ws[1:])
+    double = Counter(p for ws, h in zip(texts, held) if not h for p in zip(ws, ws[1:]))
+    n, v = sum(single.values()), len(single)
+
+    def score(ws):
+        return sum(math.log10((double[a, b] + 20 * (single[b] + 0.5) / (n + 0.5 * (v + 1))) / (single[a] + 20)) for a, b in zip(ws, ws[1:]))
+
+    found = jobs.language_model_scores(spark, odd).toPandas()
+    assert sorted(found.score) == pytest.approx(sorted(map(score, texts)), rel=1e-6)
 
 
 def test_probabilities_of_a_context_add_up(spark):
