@@ -32,6 +32,10 @@ HINTS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 TERM = r"[\p{L}\p{N}]{2,}+"
 BETWEEN = r"[^\p{L}\p{N}]+"
 SPAN = "array<struct<kind:string,start:bigint,end:bigint,value:string>>"
+#: A span to replace, and where the one before it ended.
+CUT = "array<struct<after:bigint,start:bigint,end:bigint,kind:string>>"
+#: Elements that are worked through together.
+GROUP = 128
 
 
 def _digits(value: Column) -> Column:
@@ -57,21 +61,53 @@ def of_kind(found: Column, kind: str) -> Column:
     return F.filter(found, lambda span: span["kind"] == kind)
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """What `use` makes of a value that is worked out once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def grouped(items: Column) -> Column:
+    """An array cut into arrays of `GROUP` elements. Work that copies or searches an array takes time with
+    the square of its length; done by groups, it stays close to proportional."""
+
+    def cut(all_: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(1), F.greatest(F.size(all_), F.lit(1)), F.lit(GROUP)), lambda at: at <= F.size(all_))
+        return F.transform(starts, lambda at: F.slice(all_, at, F.lit(GROUP)))
+
+    return bound(items, cut)
+
+
+def collected(items: Column, start: Column, step: Callable[[Column, Column], tuple[Column, Column]], kind: str) -> Column:
+    """Go through an array with a running place: `step` gives the next place and an array of results.
+
+    Returns all results as an array of type `kind`."""
+
+    def state(at: Column, found: Column) -> Column:
+        return F.struct(at.alias("at"), found.alias("found"))
+
+    def one(s: Column, item: Column) -> Column:
+        at, more = step(s["at"], item)
+        return state(at, F.concat(s["found"], more))
+
+    def many(s: Column, group: Column) -> Column:
+        part = F.aggregate(group, state(s["at"], F.array().cast(kind)), one)
+        return F.aggregate(F.array(part), s, lambda t, p: state(p["at"], F.concat(t["found"], F.array(p["found"]))))
+
+    return F.flatten(F.aggregate(grouped(items), state(start, F.array().cast(f"array<{kind}>")), many)["found"])
+
+
 def spans(text: Column, kind: str, pattern: str | Column) -> Column:
     """All matches with their places in characters, from the texts between them."""
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, F.lit(pattern), F.lit(-1))
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(SPAN).alias("found"))
 
-    def add(state: Column, pair: Column) -> Column:
-        begin = state["at"] + F.length(pair["gap"])
+    def add(at: Column, pair: Column) -> tuple[Column, Column]:
+        begin = at + F.length(pair["gap"])
         end = begin + F.length(pair["value"])
-        span = F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), pair["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["found"], F.array(span)).alias("found"))
+        return end, F.array(F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), pair["value"].alias("value")))
 
     pairs = F.arrays_zip(gaps.alias("gap"), values.alias("value"))
-    pairs = F.filter(pairs, lambda p: p["value"].isNotNull())
-    return F.aggregate(pairs, start, add, lambda state: state["found"])
+    return collected(F.filter(pairs, lambda p: p["value"].isNotNull()), F.lit(0).cast("bigint"), add, SPAN)
 
 
 def entities(text: Column) -> Column:
@@ -88,18 +124,33 @@ def written_spans(column: Column) -> Column:
     return F.array_join(F.transform(column, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def outside(words: Column, found: Column) -> Column:
-    """The words that overlap no entity."""
-    return F.filter(words, lambda w: ~F.exists(found, lambda e: (e["start"] < w["end"]) & (w["start"] < e["end"])))
+def ranges(found: Column) -> Column:
+    """Groups of entities, each with the places where its first one starts and its last one ends."""
+
+    def reach(group: Column) -> Column:
+        start, end = F.array_min(F.transform(group, lambda e: e["start"])), F.array_max(F.transform(group, lambda e: e["end"]))
+        return F.struct(start.alias("start"), end.alias("end"), group.alias("own"))
+
+    return F.transform(grouped(found), reach)
+
+
+def _meets(a: Column, b: Column) -> Column:
+    return (a["start"] < b["end"]) & (b["start"] < a["end"])
+
+
+def outside(words: Column, groups: Column) -> Column:
+    """The words that overlap no entity. Groups of entities that lie elsewhere are passed over as a whole."""
+    return F.filter(words, lambda w: ~F.exists(groups, lambda g: _meets(g, w) & F.exists(g["own"], lambda e: _meets(e, w))))
 
 
 def nearby_terms(text: Column, found: Column, reach: int) -> Column:
     """Whole words within `reach` characters of an entity, each with a hash of the entity."""
 
-    def around(e: Column) -> Column:
+    def around(e: Column, part: Column) -> Column:
+        """The words of a part of the text, before and after an entity in it."""
         begin = F.greatest(F.lit(0), e["start"] - reach)
-        before = F.substr(text, begin + 1, e["start"] - begin)
-        after = F.substr(text, e["end"] + 1, F.lit(reach))
+        before = F.substr(part["text"], begin - part["at"] + 1, e["start"] - begin)
+        after = F.substr(part["text"], e["end"] - part["at"] + 1, F.lit(reach))
         left = F.filter(spans(before, "term", TERM), lambda w: (begin == 0) | (w["start"] > 0))
         right = F.filter(spans(after, "term", TERM), lambda w: (w["end"] < reach))
 
@@ -116,8 +167,19 @@ def nearby_terms(text: Column, found: Column, reach: int) -> Column:
 
         return F.concat(placed(left, begin), placed(right, e["end"]))
 
-    words = F.flatten(F.transform(found, around))
-    return F.array_distinct(F.transform(outside(words, found), lambda w: F.struct(w["entity"].alias("entity"), w["term"].alias("term"))))
+    def of_group(group: Column, groups: Column) -> Column:
+        """Only the text around a group and the entities in it matter to the group."""
+        begin = F.greatest(F.lit(0), group["start"] - reach)
+        space = F.struct(begin.alias("start"), (group["end"] + reach).alias("end"))
+        own = F.substr(text, begin + 1, group["end"] + reach - begin)
+        part = F.struct(begin.alias("at"), own.alias("text"), F.filter(groups, lambda g: _meets(g, space)).alias("near"))
+
+        def terms(p: Column) -> Column:
+            return outside(F.flatten(F.transform(group["own"], lambda e: around(e, p))), p["near"])
+
+        return F.array_distinct(F.transform(bound(part, terms), lambda w: F.struct(w["entity"].alias("entity"), w["term"].alias("term"))))
+
+    return F.array_distinct(F.flatten(bound(ranges(found), lambda groups: F.transform(groups, lambda g: of_group(g, groups)))))
 
 
 def revealing_terms(found: DataFrame, share: float, chance: float) -> DataFrame:
@@ -164,7 +226,8 @@ def find_personal_data(
     risky = written(revealing_terms(found, share, chance), "pii-terms")
     hit = words.join(risky, "term").groupBy("row_").agg(F.array_join(F.collect_set("word"), "|").alias("words_"))
     pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), "words_", F.lit(r")(?![\p{L}\p{N}])"))
-    places = F.transform(outside(spans(body, "term", pattern), F.col("entities_")), lambda w: w.withField("value", F.lower(w["value"])))
+    free = bound(ranges(F.col("entities_")), lambda groups: outside(spans(body, "term", pattern), groups))
+    places = F.transform(free, lambda w: w.withField("value", F.lower(w["value"])))
     terms = F.when(F.col("words_").isNotNull(), places)
     return found.join(hit, "row_", "left").select(
         *[F.col("text_" if c == text else f"c{i}_").alias(c) for i, c in enumerate(columns)],
@@ -176,15 +239,25 @@ def find_personal_data(
 def masked(text: Column, found: Column) -> Column:
     """The text with each span generalised to its kind, as [EMAIL]; of overlapping spans the first counts."""
     ordered = F.array_sort(F.transform(found, lambda s: F.struct(s["start"], s["end"], s["kind"])))
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("parts"))
 
-    def step(state: Column, s: Column) -> Column:
-        gap = F.substr(text, state["at"] + 1, s["start"] - state["at"])
-        label = F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))
-        more = F.struct(s["end"].alias("at"), F.concat(state["parts"], F.array(gap, label)).alias("parts"))
-        return F.when(s["start"] >= state["at"], more).otherwise(state)
+    def place(s: Column, at: Column) -> tuple[Column, Column]:
+        span = F.struct(at.alias("after"), s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))
+        free = s["start"] >= at
+        return F.when(free, s["end"]).otherwise(at), F.when(free, F.array(span)).otherwise(F.array().cast(CUT))
 
-    whole = F.aggregate(
-        ordered, start, step, lambda state: F.concat(F.array_join(state["parts"], ""), F.substr(text, state["at"] + 1, F.lit(2**31 - 1)))
-    )
-    return F.when(F.size(found) > 0, whole).otherwise(text)
+    def label(cut: Column, text_: Column, begin: Column) -> Column:
+        gap = F.substr(text_, cut["after"] - begin + 1, cut["start"] - cut["after"])
+        return F.concat(gap, F.lit("["), F.upper(cut["kind"]), F.lit("]"))
+
+    def replaced(group: Column) -> Column:
+        """The text of a group of spans, cut from the whole text once."""
+        begin, end = group[0]["after"], F.element_at(group, -1)["end"]
+        own = F.struct(begin.alias("at"), F.substr(text, begin + 1, end - begin).alias("text"))
+        return bound(own, lambda o: F.array_join(F.transform(group, lambda c: label(c, o["text"], o["at"])), ""))
+
+    def whole(cuts: Column) -> Column:
+        rest = F.substr(text, F.element_at(cuts, -1)["end"] + 1, F.lit(2**31 - 1))
+        return F.concat(F.array_join(F.transform(grouped(cuts), replaced), ""), rest)
+
+    cuts = collected(ordered, F.lit(0).cast("bigint"), lambda at, s: place(s, at), CUT)
+    return F.when(F.size(found) > 0, bound(cuts, whole)).otherwise(text)

@@ -161,6 +161,15 @@ def test_terms_that_give_an_entity_away_are_removed(spark):
     assert all(out[i].clean == texts[i] and not out[i].terms for i in range(5, len(texts)))
 
 
+def test_a_text_with_very_many_identifiers(spark):
+    """Made-up addresses; work that grows with the square of their number would take minutes."""
+    text = " ".join(f"with x{i % 97}@b.co" for i in range(20000))
+    found = sanitise.find_personal_data(rows(spark, [text]), columns=("doc_id", "text"))
+    row = found.select("entities", sanitise.masked(F.col("text"), F.col("entities")).alias("clean")).first()
+    assert [tuple(s)[:3] for s in row.entities] == base_spans(text)
+    assert row.clean == " ".join(["with [EMAIL]"] * 20000)
+
+
 def test_terms_of_a_rare_entity_are_removed_everywhere(spark):
     """The names and addresses are made up."""
     filler = "the report came late and it rained all day so we met by the river "
