@@ -294,8 +294,9 @@ def score_texts(
         return answers.groupBy("block").agg(F.collect_list(F.struct("shard", "found")).alias(name))
 
     informed = blocks.join(replies(counted, "word_replies"), "block")
-    asked = informed.drop("keys").mapInArrow(ask_pairs, "shard int, block long, codes binary, counts binary, contexts binary, words binary")
-    answers = written(asked.groupBy("shard").applyInArrow(answer_pairs, answer), "lm-pairs")
+    # Both uses of the informed blocks have the same columns and run in one query, so they share one shuffle.
+    asked = informed.mapInArrow(ask_pairs, "shard int, block long, codes binary, counts binary, contexts binary, words binary")
+    answers = asked.groupBy("shard").applyInArrow(answer_pairs, answer)
     names = ["held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
     kinds = [BooleanType(), LongType(), LongType(), LongType(), DoubleType(), DoubleType()]
     schema = StructType([docs.schema[key], *[StructField(a, b) for a, b in zip(names, kinds)]])
