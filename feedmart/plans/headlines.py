@@ -1,10 +1,10 @@
 """Near-duplicate headlines: pairs of articles whose title word sets are near copies.
 
-An exact set-similarity join with prefix filtering: words are ordered by global frequency (rare
-first), and two sets with Jaccard similarity of at least t must share a word among each set's
-first |s| - ceil(t |s|) + 1 words. Only those prefix words are joined, with a size filter, and
-every candidate is verified with its exact Jaccard index, so nothing is missed or approximated.
-Prefixes hold each title's rarest words, which keeps the per-word candidate groups small.
+An exact set-similarity join. Words are ordered by global frequency, rare first. Two sets of Jaccard
+similarity t or more that share at least l words share l among the first |s| - ceil(t |s|) + l words of each.
+So sets meet on every choice of l words from there, three for usual titles, and every candidate is verified
+with its exact Jaccard index: nothing is missed or approximated. Three words of a title seldom occur together in
+an unrelated one, also where millions of titles share a small vocabulary. Equal word sets are compared once.
 """
 
 from __future__ import annotations
@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from feedmart.functions.text import WORD_SEPARATOR
 from feedmart.operators.latest import newest_per_key
 from feedmart.plans.latest import newest_order
+from feedmart.session import written
 
 SIMILARITY = 0.8
 # Slack for the floating-point product in the prefix length, so no pair at the threshold is lost.
 EPSILON = 1e-9
+# Sets of more words than this meet on two words, since the choices of three would be too many.
+LONG_TITLE = 50
 
 
 def word_set(text: str) -> F.Column:
@@ -36,45 +39,83 @@ def headline_sets(raw_articles: DataFrame) -> DataFrame:
     )
 
 
-def near_duplicate_headlines(raw_articles: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
-    docs = headline_sets(raw_articles)
-    tokens = docs.select("url", F.explode("words").alias("word"))
+def _met_words(size: F.Column, threshold: float) -> F.Column:
+    """How many words two sets must have in common to meet, if the larger one has `size` words."""
+    most = F.when(size > LONG_TITLE, 2).otherwise(3)
+    return F.least(most, F.ceil(size * F.lit(threshold) - F.lit(EPSILON))).cast("int")
+
+
+def _choices(words: F.Column, count: int) -> F.Column:
+    """Hashes of all choices of `count` of the words, which are in one order for all sets."""
+
+    def further(chosen: list[F.Column], after: F.Column) -> F.Column:
+        rest = F.slice(words, after + 1, F.size(words))
+        if len(chosen) == count - 1:
+            return F.transform(rest, lambda word: F.xxhash64(*chosen, word))
+        return F.flatten(F.transform(rest, lambda word, i: further([*chosen, word], after + i + 1)))
+
+    return further([], F.lit(0))
+
+
+def _signatures(titles: DataFrame, threshold: float) -> DataFrame:
+    """`title`, its number of words `n`, and a row for every `signature` on which it meets others."""
+    tokens = titles.select("title", F.explode("words").alias("word"))
     freq = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    ordered = (
+    ranked = (
         tokens.join(freq, "word")
-        .groupBy("url")
+        .groupBy("title")
         .agg(F.array_sort(F.collect_list(F.struct("df", "word"))).alias("ranked"))
+        .select("title", F.size("ranked").alias("n"), F.col("ranked.word").alias("ranked"))
     )
-    n = F.size("ranked")
-    prefix_len = n - F.ceil(n * F.lit(threshold) - F.lit(EPSILON)) + 1
-    prefixes = ordered.select(
-        "url",
-        n.alias("n"),
-        F.explode(F.slice("ranked", F.lit(1), prefix_len.cast("int"))).alias("t"),
-    ).select("url", "n", F.col("t.word").alias("word"))
-    a = prefixes.select(F.col("url").alias("url_a"), F.col("n").alias("n_a"), "word")
-    b = prefixes.select(F.col("url").alias("url_b"), F.col("n").alias("n_b"), "word")
+    n = F.col("n")
+    # A set also meets larger ones, which may ask for another number of words.
+    larger = F.sequence(n, F.floor(n / F.lit(threshold) + F.lit(EPSILON)).cast("int"))
+    met = F.explode(F.array_distinct(F.transform(larger, lambda size: _met_words(size, threshold))))
+    first = n - F.ceil(n * F.lit(threshold) - F.lit(EPSILON)) + F.col("met")
+    rare = ranked.select("title", "n", "ranked", met.alias("met")).select(
+        "title", "n", "met", F.slice("ranked", F.lit(1), first.cast("int")).alias("rare")
+    )
+    chosen = F.when(F.col("met") == 1, _choices(F.col("rare"), 1)).when(F.col("met") == 2, _choices(F.col("rare"), 2))
+    return rare.select("title", "n", F.explode(chosen.otherwise(_choices(F.col("rare"), 3))).alias("signature"))
+
+
+def similar_titles(titles: DataFrame, threshold: float) -> DataFrame:
+    """Pairs `a` < `b` of `title` whose `words` are similar, with their similarity."""
+    met = _signatures(titles, threshold)
+    a = met.select("signature", F.col("title").alias("a"), F.col("n").alias("n_a"))
+    b = met.select("signature", F.col("title").alias("b"), F.col("n").alias("n_b"))
     candidates = (
-        a.join(b, "word")
+        a.join(b, "signature")
         .where(
-            (F.col("url_a") < F.col("url_b"))
+            (F.col("a") < F.col("b"))
             & (F.col("n_b") >= F.col("n_a") * F.lit(threshold) - F.lit(EPSILON))
             & (F.col("n_a") >= F.col("n_b") * F.lit(threshold) - F.lit(EPSILON))
         )
-        .select("url_a", "url_b")
+        .select("a", "b")
         .distinct()
     )
-    wa = docs.select(F.col("url").alias("url_a"), F.col("words").alias("wa"))
-    wb = docs.select(F.col("url").alias("url_b"), F.col("words").alias("wb"))
     similarity = F.size(F.array_intersect("wa", "wb")) / F.size(F.array_union("wa", "wb"))
     return (
-        candidates.join(wa, "url_a")
-        .join(wb, "url_b")
-        .select("url_a", "url_b", similarity.cast("double").alias("similarity"))
+        candidates.join(titles.select(F.col("title").alias("a"), F.col("words").alias("wa")), "a")
+        .join(titles.select(F.col("title").alias("b"), F.col("words").alias("wb")), "b")
+        .select("a", "b", similarity.cast("double").alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
 
 
+def near_duplicate_headlines(raw_articles: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
+    docs = written(headline_sets(raw_articles).withColumn("words", F.array_sort("words")), "headlines")
+    titles = written(docs.select("words").distinct().withColumn("title", F.monotonically_increasing_id()), "titles")
+    members = docs.join(titles, "words").select("url", "title")
+    a = members.select(F.col("url").alias("first"), F.col("title").alias("a"))
+    b = members.select(F.col("url").alias("second"), F.col("title").alias("b"))
+    near = similar_titles(titles, threshold).join(a, "a").join(b, "b")
+    same = a.join(b, (F.col("a") == F.col("b")) & (F.col("first") < F.col("second"))).withColumn("similarity", F.lit(1.0))
+    return near.unionByName(same).select(
+        F.least("first", "second").alias("url_a"), F.greatest("first", "second").alias("url_b"), "similarity"
+    )
+
+
 # Reference SQL (DuckDB): every pair compared, as a brute-force check.
 NEAR_DUPLICATE_HEADLINES_SQL = r"""
 WITH l AS (

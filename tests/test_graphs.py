@@ -1,4 +1,5 @@
 import itertools
+import random
 
 import numpy as np
 import pytest
@@ -80,3 +81,29 @@ def test_near_duplicate_headlines_match_all_pairs(spark, request, which):
     assert_matches_sql(
         graphs.near_duplicate_headlines(spark, root), headlines.NEAR_DUPLICATE_HEADLINES_SQL, root
     )
+
+
+def test_titles_of_a_small_vocabulary_seldom_meet_and_none_similar_is_missed(spark):
+    draw = random.Random(5)
+    # Made-up titles: words are numbers, and every tenth title differs from the one before in a word or two.
+    sets: list[set[str]] = []
+    for i in range(300):
+        size = draw.choice([1, 2, 3, 5, 8, 13, 21, 49, 52, 61])
+        words = set(sets[-1]) if i % 10 == 9 else {str(draw.randrange(400)) for _ in range(size)}
+        if i % 10 == 9:
+            words ^= {str(draw.randrange(400)) for _ in range(draw.choice([1, 2]))}
+        sets.append(words or {"0"})
+    distinct = sorted({tuple(sorted(words)) for words in sets})
+    titles = spark.createDataFrame(list(enumerate(map(list, distinct))), "title long, words array<string>")
+    for threshold in (0.6, 0.8):
+        expected = {
+            (a, b)
+            for (a, x), (b, y) in itertools.combinations(enumerate(map(set, distinct)), 2)
+            if len(x & y) / len(x | y) >= threshold
+        }
+        assert expected
+        assert {(r.a, r.b) for r in headlines.similar_titles(titles, threshold).collect()} == expected
+    short = titles.where("size(words) <= 25")
+    met = headlines._signatures(short, 0.8)
+    pairs = met.alias("a").join(met.alias("b"), "signature").where("a.title < b.title").count()
+    assert pairs < short.count() ** 2 / 200
