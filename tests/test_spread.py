@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from feedmart import schemas
 from feedmart.operators import spread
+from feedmart.plans import reports
 from feedmart.plans.warehouse import Warehouse
 from feedmart.session import use_utc
 from feedmart.sources import landing
@@ -53,3 +54,18 @@ def test_empty_tables_are_written(spark, tmp_path):
     wh = Warehouse(use_utc(spark), str(tmp_path / "wh")).create()
     wh.load_facts("engagement_fact", facts(spark).limit(0))
     assert wh.read("fact.engagement_fact").count() == wh.loaded_snapshots("engagement_fact").count() == 0
+
+
+def test_coin_report_is_sorted_by_more_tasks_as_it_grows(spark):
+    """Two made-up coins that held 40 ranks each: 200 observations become 8,000 rows."""
+    fact = spark.range(200).selectExpr(
+        "id % 2 AS crypto_key", "cast(20240101 + id % 20 AS int) AS date_key", "cast(id AS decimal(19,2)) AS current_price",
+        "id AS market_cap", "cast(1 AS decimal(11,2)) AS price_change_percentage_24h",
+    )
+    dims = spark.range(80).selectExpr("id % 2 AS crypto_key", "concat('coin', id % 2) AS name", "'c' AS symbol", "cast(id AS int) AS market_cap_rank")
+    days = spark.range(20).selectExpr("cast(20240101 + id AS int) AS date_key", "date_add(date'2024-01-01', cast(id AS int)) AS full_date")
+    plain = reports.crypto_daily_performance(fact, dims, days).collect()
+    many = reports.crypto_daily_performance(fact, dims, days, most_rows=100)
+    sizes = [r[0] for r in many.groupBy(F.spark_partition_id()).count().select("count").collect()]
+    assert many.collect() == plain and len(plain) == 8000
+    assert len(sizes) > 40 and max(sizes) < 800
