@@ -238,3 +238,14 @@ def test_languages_of_signs_and_of_rare_labels(spark):
     model = language.learn(docs, sample=50, vocabulary=4)
     asked = spark.createDataFrame([(0, "½ ² ①"), (1, "krzt vrit"), (2, "mono kala"), (3, None)], "doc_id long, text string")
     assert [r.lang_pred for r in language.identify(asked, model).orderBy("doc_id").collect()] == ["und", "bb", "aa", "und"]
+
+
+def test_blocks_of_texts_store_frequent_words_in_little_room(spark):
+    """Made-up texts in which a few words are frequent, as in any language."""
+    docs = spark.range(2000).selectExpr(
+        "id AS doc_id", "array_join(transform(sequence(1, 200), i -> concat('w', floor(pow(30000, rand(7))))), ' ') AS text"
+    )
+    for row in ngram_lm._encode(docs.coalesce(1), "doc_id", "text", F.lit(False)).collect():
+        block = ngram_lm.Block(row.asDict())
+        assert (block.vocabulary[1:] > block.vocabulary[:-1]).all()
+        assert len(row["places"]) < 0.9 * len(ngram_lm.pack(block.places.astype("uint32")))
