@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from feedmart import schemas
+from feedmart.jobs import reports as report_jobs
 from feedmart.operators import spread
 from feedmart.plans import reports
 from feedmart.plans.warehouse import Warehouse
@@ -69,3 +70,10 @@ def test_coin_report_is_sorted_by_more_tasks_as_it_grows(spark):
     sizes = [r[0] for r in many.groupBy(F.spark_partition_id()).count().select("count").collect()]
     assert many.collect() == plain and len(plain) == 8000
     assert len(sizes) > 40 and max(sizes) < 800
+
+
+def test_widened_calendar_has_its_coin_report_written_by_more_tasks(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(reports.crypto_daily_performance, "__defaults__", (10,))
+    report_jobs.widen_calendar(spark, sf0001, str(tmp_path))
+    written = list(tmp_path.rglob("crypto_daily_performance/part-*"))
+    assert len(written) > int(spark.conf.get("spark.sql.shuffle.partitions"))
