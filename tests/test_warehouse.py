@@ -98,3 +98,18 @@ def test_daily_run_matches_reference_sql(spark, sf001, tmp_path):
     assert_matches_sql(
         wh_jobs.daily_run(spark, sf001, str(tmp_path / "daily")), wh_jobs.DAILY_RUN_SQL, sf001
     )
+
+
+def test_facts_hold_one_file_per_snapshot_and_damaged_ones_are_noticed(spark, tmp_path):
+    wh = warehouse.Warehouse(spark, str(tmp_path / "wh")).create()
+    facts = "id AS article_key, 20250101 AS date_key, 7 AS description_length, 1 AS sentiment_score"
+    wh.load_facts("news_fact", spark.range(3000).selectExpr(*facts.split(", "), "concat('run', id % 3) AS batch_id"))
+    files = [sorted(f.name for f in folder.iterdir()) for folder in (tmp_path / "wh/fact/news_fact").glob("batch_id=*")]
+    assert [len(names) for names in files] == [1, 1, 1]
+    assert wh.read("fact.news_fact").where("batch_id = 'run1'").count() == 1000
+    (damaged,) = (tmp_path / "wh/fact/news_fact/batch_id=run1").iterdir()
+    content = bytearray(damaged.read_bytes())
+    content[500] ^= 1  # damage made up for the test
+    damaged.write_bytes(content)
+    with pytest.raises(Exception, match="CRC"):
+        wh.read("fact.news_fact").selectExpr("sum(news_fact_id)", "sum(article_key)").collect()
