@@ -33,7 +33,12 @@ def compact(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
 
 def rocksdb_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB (on local disk, spilled, checkpointed incrementally)
-    rather than in executor memory; applies to queries started afterwards."""
+    rather than in executor memory; applies to queries started afterwards.
+
+    A micro-batch adds only its changes to the checkpoint, not a copy of the state's files. Checksum files of
+    Spark's own are left out, as the file systems that hold checkpoints verify what they store."""
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+    spark.conf.set("spark.sql.streaming.checkpoint.fileChecksum.enabled", "false")
     spark.conf.set(
         "spark.sql.streaming.stateStore.providerClass",
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
